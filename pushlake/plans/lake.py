@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushlake.operators import cleaning, reports
+from pushlake.operators import approx, audit, cleaning, hours, periods, reports
 from pushlake.session import use_utc
+from pushlake.sources import archive
 from pushlake.sources.tables import read_table
 
 
@@ -119,3 +120,84 @@ def contributor_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def contributor_consistency_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.contributor_consistency(commit_history(spark, root), by_year=True)
+
+
+# Archive sources.
+
+
+def parse_events(spark: SparkSession, root: str) -> DataFrame:
+    return archive.decode_lines(archive_lines(spark, root))
+
+
+def scan_day(spark: SparkSession, root: str, day: str = "2025-07-10") -> DataFrame:
+    return archive.scan_day(archive_events(spark, root), day)
+
+
+# Audits of the archive and of the stored commits.
+
+
+def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.cleaning_audit(archive_events(spark, root))
+
+
+def redelivered_events(spark: SparkSession, root: str) -> DataFrame:
+    return audit.redelivered_events(archive_events(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return audit.late_arrivals(archive_events(spark, root))
+
+
+def repeated_shas(spark: SparkSession, root: str) -> DataFrame:
+    return audit.repeated_shas(commit_history(spark, root))
+
+
+def automation_share(spark: SparkSession, root: str) -> DataFrame:
+    return audit.automation_share(commit_history(spark, root))
+
+
+def owner_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return audit.owner_daily_activity(commit_history(spark, root))
+
+
+# Archive hours.
+
+
+def hour_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return hours.hour_manifest(ingest_runs(spark, root))
+
+
+def freshest_hour(spark: SparkSession, root: str) -> DataFrame:
+    return hours.freshest_hour(ingest_runs(spark, root), archive_files(spark, root))
+
+
+def partition_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return hours.partition_readiness(archive_files(spark, root))
+
+
+def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return hours.gap_backfill(archive_files(spark, root))
+
+
+# Approximate report steps.
+
+
+def approx_repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_repo_daily_activity(commit_history(spark, root))
+
+
+def approx_top_repos_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_repos_monthly(commit_history(spark, root))
+
+
+def approx_daily_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_count_quantiles(repo_daily_activity(spark, root))
+
+
+# Incremental planning.
+
+
+def touched_periods(spark: SparkSession, root: str) -> DataFrame:
+    stored = commit_history(spark, root)
+    added = periods.unseen_commits(silver_commits(spark, root), stored)
+    return periods.touched_periods(added, stored)

@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same, duck
 
-from pushlake.operators import cleaning_sql, reports_sql
+from pushlake.operators import audit_sql, cleaning_sql, hours_sql, reports_sql
 from pushlake.plans import lake
 
 CASES = {
@@ -39,3 +39,29 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     df = getattr(lake, name)(spark, str(root))
     n = assert_same(df, con, CASES[name])
     assert n > 0
+
+
+MORE_CASES = {
+    "cleaning_audit": audit_sql.CLEANING_AUDIT_SQL,
+    "redelivered_events": audit_sql.REDELIVERED_EVENTS_SQL,
+    "late_arrivals": audit_sql.LATE_ARRIVALS_SQL,
+    "repeated_shas": audit_sql.REPEATED_SHAS_SQL,
+    "automation_share": audit_sql.AUTOMATION_SHARE_SQL,
+    "owner_daily_activity": audit_sql.OWNER_DAILY_ACTIVITY_SQL,
+    "scan_day": audit_sql.SCAN_DAY_SQL,
+    "touched_periods": audit_sql.TOUCHED_PERIODS_SQL,
+    "hour_manifest": hours_sql.HOUR_MANIFEST_SQL,
+    "freshest_hour": hours_sql.FRESHEST_HOUR_SQL,
+    "partition_readiness": hours_sql.PARTITION_READINESS_SQL,
+    "gap_backfill": hours_sql.GAP_BACKFILL_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_queries_match_reference_sql(spark, data_dir, folder, name):
+    root = data_dir / folder
+    con = duck(root)
+    df = getattr(lake, name)(spark, str(root))
+    n = assert_same(df, con, MORE_CASES[name])
+    assert n > 0
