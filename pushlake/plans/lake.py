@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pushlake.operators import approx, audit, cleaning, hours, periods, reports
-from pushlake.session import use_utc
+from pushlake.plans import jobs
+from pushlake.session import use_utc, work_dir
 from pushlake.sources import archive
 from pushlake.sources.tables import read_table
 
@@ -201,3 +202,49 @@ def touched_periods(spark: SparkSession, root: str) -> DataFrame:
     stored = commit_history(spark, root)
     added = periods.unseen_commits(silver_commits(spark, root), stored)
     return periods.touched_periods(added, stored)
+
+
+# Jobs that write tables. Each call writes under a new folder in the session's
+# shared checkpoint folder and returns the stored table read back.
+
+
+def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.write_quarantine(archive_events(spark, root), work_dir(spark, "quarantine"))
+
+
+def silver_create(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.create_silver(archive_events(spark, root), work_dir(spark, "silver"))
+
+
+def raw_lines_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.rebuild_silver_from_lines(archive_lines(spark, root), work_dir(spark, "silver"))
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    bronze = work_dir(spark, "bronze")
+    archive.land_bronze(archive_lines(spark, root), bronze)
+    return archive.read_landed(spark, bronze)
+
+
+def gold_daily_write(spark: SparkSession, root: str) -> DataFrame:
+    gold = work_dir(spark, "gold")
+    report = jobs.compute_report("repo_health", commit_history(spark, root))
+    jobs.write_report(report, jobs.report_path(gold, "repo_health"), "repo_health", create=True)
+    return jobs.read_report(spark, gold, "repo_health")
+
+
+def gold_monthly_write(spark: SparkSession, root: str) -> DataFrame:
+    gold = work_dir(spark, "gold")
+    name = "contributor_consistency"
+    report = jobs.compute_report(name, commit_history(spark, root))
+    jobs.write_report(report, jobs.report_path(gold, name), name, create=True)
+    return jobs.read_report(spark, gold, name)
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_gold(commit_history(spark, root), work_dir(spark, "gold"))
+
+
+def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "rebuild")
+    return jobs.full_rebuild(archive_events(spark, root), f"{base}/silver", f"{base}/gold")

@@ -1,17 +1,30 @@
-"""Reading the input tables of a lake folder, and the stored commit table.
+"""Stored tables: reading the input tables of a lake folder, and writing the
+partitioned commit and report tables.
 
-A lake folder holds one Parquet table per name (``<root>/<name>.parquet``):
-the decoded archive records, raw archive lines, the stored commit table, file
-listings, ingest runs and author labels. Reads always pass a schema, so a scan
-only decodes the columns a plan uses and partition columns keep their types.
+A lake folder holds one Parquet table per name (``<root>/<name>.parquet``).
+Stored tables are Parquet folders partitioned Hive-style (``year=Y/month=M/...``)
+and written through the DataFrame writer in one of three modes:
+
+- replace: the whole table is rewritten (static overwrite);
+- append: new files are added, nothing is checked;
+- replace partitions: only the partitions present in the new rows are rewritten
+  (dynamic overwrite); every other partition stays as it was.
+
+Writes are rebalanced on the partition columns, so adaptive execution splits a
+hot day into several files and merges quiet days, instead of one task per day.
+Reads always pass the schema, so partition columns keep their types and order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pushlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from pushlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, field_names
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,27 +36,104 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored partitioned table, columns in ``schema`` order."""
+    return spark.read.schema(schema).parquet(path).select(*field_names(schema))
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The stored commit table at ``path``, columns in cleaned-table order."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+    return read_stored(spark, path, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def _writer(df: DataFrame, partition_cols: Sequence[str]):
+    return df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
+
+
+def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Create or replace the whole table at ``path``."""
+    (
+        _writer(df, partition_cols)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .parquet(path)
+    )
+
+
+def append_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Add the rows of ``df`` to the table; creates it when absent."""
+    _writer(df, partition_cols).mode("append").parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Rewrite only the partitions present in ``df``; creates the table when absent."""
+    (
+        _writer(df, partition_cols)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(path)
+    )
+
+
+def partition_path(path: str, partition_cols: Sequence[str], values: Sequence) -> str:
+    parts = []
+    for c, v in zip(partition_cols, values):
+        parts.append(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}")
+    return path.rstrip("/") + "/" + "/".join(parts)
+
+
+def empty_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    partition_cols: Sequence[str],
+    periods: Sequence[Sequence],
+) -> None:
+    """Make each listed partition hold no rows, by overwriting it with an empty frame.
+
+    Dynamic overwrite leaves a partition alone when the new rows have none for
+    it; this is how a recomputed period that came out empty is cleared.
+    """
+    data_cols = [f for f in schema.fields if f.name not in partition_cols]
+    empty = spark.createDataFrame([], T.StructType(data_cols))
+    for values in periods:
+        empty.coalesce(1).write.mode("overwrite").parquet(
+            partition_path(path, partition_cols, values)
+        )
+
+
+def with_date_parts(report: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add integer year, month and day of ``date_col`` (the daily report partitions)."""
+    return report.withColumns(
+        {
+            "year": F.year(date_col),
+            "month": F.month(date_col),
+            "day": F.dayofmonth(date_col),
+        }
+    )
 
 
 def scan_silver_days(commits: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Rows whose (year, month, day) lies in [first_day, last_day].
 
     Written on the partition columns only, so on a day-partitioned table the
-    filter prunes partitions before any file is opened. Ranges spanning months
-    or years are expanded to explicit bounds on the three columns.
+    filter prunes partitions before any file is opened.
     """
     key = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
     lo = int(first_day.replace("-", ""))
     hi = int(last_day.replace("-", ""))
-    lo_y, hi_y = lo // 10000, hi // 10000
-    coarse = F.col("year").between(lo_y, hi_y)
     return commits.where(
-        F.col("year").isNotNull()
+        F.col("year").between(lo // 10000, hi // 10000)
         & F.col("month").isNotNull()
         & F.col("day").isNotNull()
-        & coarse
         & key.between(lo, hi)
     )

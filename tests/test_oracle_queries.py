@@ -4,7 +4,7 @@ import pytest
 from helpers import assert_same, duck
 
 from pushlake.operators import audit_sql, cleaning_sql, hours_sql, reports_sql
-from pushlake.plans import lake
+from pushlake.plans import jobs_sql, lake
 
 CASES = {
     "filter_pushes": cleaning_sql.FILTER_PUSHES_SQL,
@@ -65,3 +65,23 @@ def test_more_queries_match_reference_sql(spark, data_dir, folder, name):
     df = getattr(lake, name)(spark, str(root))
     n = assert_same(df, con, MORE_CASES[name])
     assert n > 0
+
+
+JOB_CASES = {
+    "quarantine_rejects": jobs_sql.QUARANTINE_TABLE_SQL,
+    "silver_create": jobs_sql.SILVER_CREATE_SQL,
+    "full_rebuild": jobs_sql.FULL_REBUILD_SQL,
+    "gold_daily_write": jobs_sql.GOLD_DAILY_WRITE_SQL,
+    "gold_monthly_write": jobs_sql.GOLD_MONTHLY_WRITE_SQL,
+    "land_bronze": jobs_sql.LAND_BRONZE_SQL,
+    "gold_refresh": jobs_sql.GOLD_REFRESH_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_written_tables_match_reference_sql(spark, data_dir, name):
+    root = data_dir / "odd"
+    con = duck(root)
+    df = getattr(lake, name)(spark, str(root))
+    n = assert_same(df, con, JOB_CASES[name])
+    assert n > 0
