@@ -143,9 +143,13 @@ def repo_health(commits: DataFrame, top_n: int = 50) -> DataFrame:
     Daily maxima include single-contributor repositories, which are removed
     only afterwards; the rank counts the remaining ones.
     """
+    return repo_health_from_activity(repo_daily_activity(commits), top_n)
+
+
+def repo_health_from_activity(activity: DataFrame, top_n: int = 50) -> DataFrame:
+    """Repository health from per repository-day commit and contributor counts."""
     scored = (
-        commits.transform(repo_daily_activity)
-        .transform(normalized_activity)
+        activity.transform(normalized_activity)
         .where(F.col("contributor_count") > 1)
         .withColumn("health_flag", health_flag(F.col("contributor_count"), F.col("health_score")))
     )

@@ -25,7 +25,7 @@ from pushlake.schemas import (
     MONTH_PARTITIONS,
     REPO_HEALTH_TABLE_SCHEMA,
 )
-from pushlake.session import use_utc
+from pushlake.session import materialize, use_utc
 from pushlake.sources import archive
 from pushlake.sources.tables import (
     append_table,
@@ -179,7 +179,7 @@ def refresh_gold(
 def _collect_counts(report: DataFrame, name: str) -> DataFrame:
     """Partition counts of a persisted report, materialised before it is released."""
     counts = partition_counts(report, name)
-    return counts.checkpoint(eager=True)
+    return materialize(counts)
 
 
 def full_rebuild(

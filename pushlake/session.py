@@ -40,3 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint folder, unique to this call."""
     return f"{shared_dir(spark)}/pushlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are cached while the checkpoint is written, so the plan runs a
+    single time; this matters inside ``foreachBatch``, where rerunning a
+    stateful plan would redo its state updates. The checkpoint lives in the
+    shared checkpoint folder, so it survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    df.persist()
+    try:
+        out = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return out

@@ -56,6 +56,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _writer(df: DataFrame, partition_cols: Sequence[str]):
+    if not partition_cols:
+        return df.write
     return df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
 
 
