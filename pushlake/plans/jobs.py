@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushlake.operators import audit, cleaning, periods, reports
+from pushlake.operators import audit, classifier, cleaning, periods, reports
 from pushlake.schemas import (
     BRANCH_ACTIVITY_TABLE_SCHEMA,
     CONTRIBUTOR_CONSISTENCY_SCHEMA,
@@ -208,3 +208,23 @@ def write_quarantine(events: DataFrame, path: str) -> DataFrame:
     replace_table(audit.quarantine_rejects(events), path, ["reason"])
     stored = events.sparkSession.read.parquet(path)
     return stored.select(*QUARANTINE_SCHEMA_COLUMNS)
+
+
+# Automation author scores.
+
+
+def write_author_scores(commits: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Train on labelled authors outside the held-out share, score all, write both.
+
+    ``<path>/scores`` holds one row per author email; ``<path>/evaluation``
+    holds the held-out area under the ROC curve and the split sizes.
+    """
+    spark = commits.sparkSession
+    scores, model = classifier.automation_author_scores(commits, labels)
+    replace_table(scores, f"{path}/scores", [])
+    evaluation = spark.createDataFrame(
+        [(model.holdout_auc, model.train_rows, model.holdout_rows)],
+        "holdout_auc double, train_rows long, holdout_rows long",
+    )
+    replace_table(evaluation, f"{path}/evaluation", [])
+    return spark.read.parquet(f"{path}/scores").select("author_email", "p_automation", "is_automation")

@@ -248,3 +248,9 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "rebuild")
     return jobs.full_rebuild(archive_events(spark, root), f"{base}/silver", f"{base}/gold")
+
+
+def automation_author_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.write_author_scores(
+        commit_history(spark, root), author_labels(spark, root), work_dir(spark, "authors")
+    )
