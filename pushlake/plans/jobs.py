@@ -25,7 +25,7 @@ from pushlake.schemas import (
     MONTH_PARTITIONS,
     REPO_HEALTH_TABLE_SCHEMA,
 )
-from pushlake.session import materialize, use_utc
+from pushlake.session import use_utc
 from pushlake.sources import archive
 from pushlake.sources.tables import (
     append_table,
@@ -118,12 +118,18 @@ def compute_report(name: str, commits: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str, name: str, create: bool) -> None:
-    """Create or replace a report table, or replace only its partitions in ``report``."""
+    """Create or replace a report table, or replace only its partitions in ``report``.
+
+    Daily reports leave their ranking window hash-partitioned by date, so each
+    day's rows are already in one task and are written without a rebalance.
+    The monthly report is spread over its grouping keys and is rebalanced.
+    """
     table = REPORT_TABLES[name]
+    clustered = table.partitions == DAY_PARTITIONS
     if create:
-        replace_table(report, path, table.partitions)
+        replace_table(report, path, table.partitions, rebalance=not clustered)
     else:
-        replace_partitions(report, path, table.partitions)
+        replace_partitions(report, path, table.partitions, rebalance=not clustered)
 
 
 def read_report(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
@@ -177,9 +183,15 @@ def refresh_gold(
 
 
 def _collect_counts(report: DataFrame, name: str) -> DataFrame:
-    """Partition counts of a persisted report, materialised before it is released."""
-    counts = partition_counts(report, name)
-    return materialize(counts)
+    """Partition counts of a persisted report, taken before it is released.
+
+    One row per report partition, so at most one per calendar day.
+    """
+    spark = report.sparkSession
+    rows = partition_counts(report, name).collect()
+    return spark.createDataFrame(
+        rows, "report string, year int, month int, day int, row_count long"
+    )
 
 
 def full_rebuild(

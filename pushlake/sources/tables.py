@@ -55,16 +55,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _writer(df: DataFrame, partition_cols: Sequence[str]):
+def _writer(df: DataFrame, partition_cols: Sequence[str], rebalance: bool = True):
     if not partition_cols:
         return df.write
-    return df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
+    return df.write.partitionBy(*partition_cols)
 
 
-def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Create or replace the whole table at ``path``."""
+def replace_table(
+    df: DataFrame, path: str, partition_cols: Sequence[str], rebalance: bool = True
+) -> None:
+    """Create or replace the whole table at ``path``.
+
+    ``rebalance=False`` skips the rebalancing shuffle for rows that already
+    arrive clustered by their partition columns.
+    """
     (
-        _writer(df, partition_cols)
+        _writer(df, partition_cols, rebalance)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .parquet(path)
@@ -76,10 +84,12 @@ def append_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> Non
     _writer(df, partition_cols).mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], rebalance: bool = True
+) -> None:
     """Rewrite only the partitions present in ``df``; creates the table when absent."""
     (
-        _writer(df, partition_cols)
+        _writer(df, partition_cols, rebalance)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
