@@ -24,20 +24,19 @@ from pushlake.plans import jobs
 from pushlake.schemas import (
     DAY_PARTITIONS,
     EVENT_SCHEMA,
-    MONTH_PARTITIONS,
     REPO_HEALTH_TABLE_SCHEMA,
     SILVER_SCHEMA,
 )
 from pushlake.session import materialize, use_utc
 from pushlake.sources.archive import HOUR_PARTITIONS
 from pushlake.sources.tables import (
-    empty_partitions,
     read_silver,
     read_stored,
     replace_partitions,
     table_exists,
     with_date_parts,
 )
+from pushlake.plans.rebuild import day_list, on_days, rebuild_touched_reports, replace_periods
 from pushlake.streaming.merge import merge_batch
 
 LANDED_EVENT_SCHEMA = T.StructType(
@@ -109,66 +108,6 @@ def run_until_caught_up(
     return query
 
 
-def _day_list(rows: DataFrame) -> list[tuple]:
-    """Distinct non-null (year, month, day) of some rows; one row per calendar day."""
-    days = rows.where(F.col("year").isNotNull()).select(*DAY_PARTITIONS).distinct()
-    return [tuple(r) for r in days.collect()]
-
-
-def _on_days(stored: DataFrame, days: list[tuple]) -> DataFrame:
-    spark = stored.sparkSession
-    day_df = spark.createDataFrame(days, "year int, month int, day int")
-    return stored.join(F.broadcast(day_df), DAY_PARTITIONS, "left_semi")
-
-
-def replace_periods(
-    report: DataFrame,
-    path: str,
-    schema: T.StructType,
-    partition_cols: list[str],
-    periods: list[tuple],
-) -> None:
-    """Replace the listed partitions with ``report``'s rows; clear those it has none for."""
-    report = materialize(report)
-    replace_partitions(report, path, partition_cols)
-    present = {tuple(r) for r in report.select(*partition_cols).distinct().collect()}
-    missing = [p for p in periods if tuple(p) not in present]
-    if missing:
-        empty_partitions(report.sparkSession, path, schema, partition_cols, missing)
-
-
-def rebuild_touched_reports(
-    spark: SparkSession, silver_path: str, gold_root: str, touched: DataFrame
-) -> None:
-    """Recompute the report periods that rows of ``touched`` fall in.
-
-    Daily reports: each touched UTC day, from that day's partition only.
-    Contributor consistency: each touched month number in every stored year,
-    because its top repositories pool a month number across years.
-    """
-    days = _day_list(touched)
-    if not days:
-        return
-    stored = read_silver(spark, silver_path)
-    on_days = _on_days(stored, days)
-    for name in ("repo_health", "branch_activity"):
-        table = jobs.REPORT_TABLES[name]
-        report = jobs.compute_report(name, on_days)
-        replace_periods(
-            report, jobs.report_path(gold_root, name), table.schema, DAY_PARTITIONS, days
-        )
-    months = sorted({m for (_, m, _) in days})
-    in_months = stored.where(F.col("month").isin(months))
-    years = [r[0] for r in stored.where(F.col("year").isNotNull()).select("year").distinct().collect()]
-    name = "contributor_consistency"
-    table = jobs.REPORT_TABLES[name]
-    report = jobs.compute_report(name, in_months)
-    expected = [(y, m) for y in years for m in months]
-    replace_periods(
-        report, jobs.report_path(gold_root, name), table.schema, MONTH_PARTITIONS, expected
-    )
-
-
 def stream_silver(
     spark: SparkSession,
     landed_root: str,
@@ -255,11 +194,11 @@ def hourly_commit_volume(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = materialize(cleaning.silver_commits(batch))
         result = merge_batch(new, silver_path)
-        days = _day_list(new.select(*DAY_PARTITIONS).unionByName(result.removed.select(*DAY_PARTITIONS)))
+        days = day_list(new.select(*DAY_PARTITIONS).unionByName(result.removed.select(*DAY_PARTITIONS)))
         if not days:
             return
-        on_days = _on_days(read_silver(spark, silver_path), days)
-        volume = with_date_parts(hourly_volume(on_days), "window_start")
+        day_rows = on_days(read_silver(spark, silver_path), days)
+        volume = with_date_parts(hourly_volume(day_rows), "window_start")
         replace_periods(volume, volume_path, VOLUME_SCHEMA, DAY_PARTITIONS, days)
 
     run_until_caught_up(
@@ -288,11 +227,11 @@ def _upsert_author_days(updates: DataFrame, path: str) -> list[tuple]:
     """Replace the updated (repository, day, author) totals; returns the touched days."""
     spark = updates.sparkSession
     updates = materialize(with_date_parts(updates, "date"))
-    days = _day_list(updates)
+    days = day_list(updates)
     if not days:
         return days
     if table_exists(spark, path):
-        old = _on_days(read_stored(spark, path, AUTHOR_DAY_SCHEMA), days)
+        old = on_days(read_stored(spark, path, AUTHOR_DAY_SCHEMA), days)
         keys = ["repo_name", "date", "author_name"]
         upd = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
         cond = null_safe_key_match([old[k] for k in keys], [upd["_u_" + k] for k in keys])
@@ -354,7 +293,7 @@ def stream_repo_health(
         days = _upsert_author_days(updates, counts_path)
         if not days:
             return
-        author_days = _on_days(read_stored(spark, counts_path, AUTHOR_DAY_SCHEMA), days)
+        author_days = on_days(read_stored(spark, counts_path, AUTHOR_DAY_SCHEMA), days)
         health = with_date_parts(
             reports.repo_health_from_activity(_activity_from_author_days(author_days), top_n)
         )

@@ -96,3 +96,26 @@ def test_streamed_activity_equals_batch(spark):
     out = streaming.stream_repo_daily_activity(spark, src, state, max_files_per_trigger=1)
     expected = reports.repo_daily_activity(df)
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_replay_by_hour_resumes_and_matches_incremental(spark):
+    from pushlake.plans import cycle
+
+    first, second = _phases()
+    every = events_df(spark, first + second)
+    state = work_dir(spark, "replay")
+    silver, gold = f"{state}/commits", f"{state}/gold"
+    seed = commits_df(spark, [stored_commit(event_id=100 + i, key=f"seed{i}") for i in range(4)])
+    tables.replace_table(seed, silver, DAY_PARTITIONS)
+    jobs.refresh_gold(tables.read_silver(spark, silver), gold, create=True)
+    early = every.where(F.col("source_file") < _file(11, 9))
+    cycle.replay_hours(spark, early, silver, gold, state)
+    final = cycle.replay_hours(spark, every, silver, gold, state)
+    new = cleaning.silver_commits(every)
+    assert _rows(final) == sorted(_rows(seed) + _rows(new), key=repr)
+    for name in jobs.REPORTS:
+        stored = jobs.read_report(spark, gold, name)
+        expected = jobs.compute_report(name, final)
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(
+            map(tuple, expected.collect()), key=repr
+        ), name
