@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,12 +46,20 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
+    """True when ``path`` is a folder holding at least one data entry.
+
+    Asks the file system directly instead of opening the table, which would
+    list every file of every partition just to answer yes or no.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
         return False
-    return True
+    return any(
+        not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p)
+    )
 
 
 def _writer(df: DataFrame, partition_cols: Sequence[str], rebalance: bool = True):
