@@ -218,8 +218,13 @@ def branch_activity(commits: DataFrame, top_n: int = 100, true_counts: bool = Fa
         .where(F.col("repo_name").isNotNull())
         .groupBy("repo_name", "date")
         .agg(F.count(F.lit(1)).alias("slots"))
+        .select(F.col("repo_name").alias("_s_repo"), F.col("date").alias("_s_date"), "slots")
     )
-    joined = counts.join(_maybe_broadcast(slots, top_n), ["repo_name", "date"])
+    slots = _maybe_broadcast(slots, top_n)
+    on = counts["repo_name"].eqNullSafe(slots["_s_repo"]) & counts["date"].eqNullSafe(
+        slots["_s_date"]
+    )
+    joined = counts.join(slots, on)
     factor = F.lit(1) if true_counts else F.col("slots")
     kept = joined.select(
         "repo_name",
@@ -236,18 +241,19 @@ def branch_activity(commits: DataFrame, top_n: int = 100, true_counts: bool = Fa
     return bucketed.withColumn("activity_flag", activity_flag(F.col("percentile")))
 
 
-def top_repos_monthly(commits: DataFrame, top_n: int = 20, by_year: bool = False) -> DataFrame:
-    """The ``top_n`` repositories by non-automation commits per month.
-
-    By default month numbers pool all years (July 2024 and July 2025 form one
-    group); ``by_year=True`` ranks per calendar year and month instead.
-    """
-    period = ["year", "month"] if by_year else ["month"]
-    counted = (
+def _author_day_counts(commits: DataFrame) -> DataFrame:
+    """Non-automation rows per (repository, author, email, year, month, date)."""
+    return (
         commits.transform(exclude_bots)
-        .where(F.col("month").isNotNull() & (F.lit(not by_year) | F.col("year").isNotNull()))
-        .groupBy("repo_name", *period)
-        .agg(F.count(F.lit(1)).alias("repo_commit_count"))
+        .withColumn("date", utc_date("created_at"))
+        .groupBy("repo_name", "author_name", "author_email", "year", "month", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _rank_repos(fine: DataFrame, period: list[str], top_n: int) -> DataFrame:
+    counted = fine.groupBy("repo_name", *period).agg(
+        F.sum("n").cast("long").alias("repo_commit_count")
     )
     ranked = top_per_group(
         counted,
@@ -259,6 +265,28 @@ def top_repos_monthly(commits: DataFrame, top_n: int = 20, by_year: bool = False
     return ranked.select("repo_name", *period, "repo_commit_count", "repo_rank")
 
 
+def _period_cols(by_year: bool) -> list[str]:
+    return ["year", "month"] if by_year else ["month"]
+
+
+def _with_period(fine: DataFrame, by_year: bool) -> DataFrame:
+    """Rows that belong to a ranking period: month known (and year, by year)."""
+    cond = F.col("month").isNotNull()
+    if by_year:
+        cond = cond & F.col("year").isNotNull()
+    return fine.where(cond)
+
+
+def top_repos_monthly(commits: DataFrame, top_n: int = 20, by_year: bool = False) -> DataFrame:
+    """The ``top_n`` repositories by non-automation commits per month.
+
+    By default month numbers pool all years (July 2024 and July 2025 form one
+    group); ``by_year=True`` ranks per calendar year and month instead.
+    """
+    period = _period_cols(by_year)
+    return _rank_repos(_with_period(_author_day_counts(commits), by_year), period, top_n)
+
+
 def consistency_level(active_days: Column) -> Column:
     return (
         F.when(active_days >= HIGH_DAYS, "high")
@@ -275,13 +303,27 @@ def contributor_consistency(
 ) -> DataFrame:
     """Monthly active days of each (name, email) contributor in top repositories.
 
-    The top list holds at most ``top_n`` rows per month, so it is broadcast into
-    a semi-join; a null repository never matches.
+    One aggregate per (repository, author, email, year, month, date) feeds both
+    the repository ranking and the active-day count, so the commits are read
+    and shuffled once. Each of its rows is one day with commits, so active
+    days are a count of its rows with a date. The top list holds at most ``top_n`` rows per month, one per
+    repository, and is broadcast into an inner join (which keeps each row once
+    and, unlike a semi-join, is not pushed below the aggregate, so both uses
+    share one shuffle); a null repository never matches.
     """
-    period = ["year", "month"] if by_year else ["month"]
-    top = top_repos_monthly(commits, top_n, by_year).select("repo_name", *period)
-    human = commits.transform(exclude_bots).withColumn("date", utc_date("created_at"))
-    kept = human.join(_maybe_broadcast(top, top_n), ["repo_name", *period], "left_semi")
+    period = _period_cols(by_year)
+    fine = _with_period(_author_day_counts(commits), by_year)
+    top = (
+        _rank_repos(fine, period, top_n)
+        .where(F.col("repo_name").isNotNull())
+        .select(*[F.col(c).alias("_t_" + c) for c in ["repo_name", *period]])
+    )
+    top = _maybe_broadcast(top, top_n)
+    on = None
+    for c in ["repo_name", *period]:
+        t = fine[c].eqNullSafe(top["_t_" + c])
+        on = t if on is None else on & t
+    kept = fine.join(top, on).select(*fine.columns)
     per_month = (
         kept.groupBy(
             "repo_name",
@@ -290,7 +332,7 @@ def contributor_consistency(
             "year",
             "month",
         )
-        .agg(F.count_distinct("date").alias("active_days"))
+        .agg(F.count(F.when(F.col("n") > 0, F.col("date"))).alias("active_days"))
         .where(F.col("active_days") >= min_active_days)
     )
     return per_month.withColumn("consistency_level", consistency_level(F.col("active_days")))
