@@ -5,6 +5,7 @@ from helpers import assert_same, duck
 
 from pushlake.operators import audit_sql, cleaning_sql, hours_sql, reports_sql
 from pushlake.plans import jobs_sql, lake
+from pushlake.sources import archive_sql
 
 CASES = {
     "filter_pushes": cleaning_sql.FILTER_PUSHES_SQL,
@@ -50,6 +51,7 @@ MORE_CASES = {
     "owner_daily_activity": audit_sql.OWNER_DAILY_ACTIVITY_SQL,
     "scan_day": audit_sql.SCAN_DAY_SQL,
     "touched_periods": audit_sql.TOUCHED_PERIODS_SQL,
+    "parse_events": archive_sql.PARSE_EVENTS_SQL,
     "hour_manifest": hours_sql.HOUR_MANIFEST_SQL,
     "freshest_hour": hours_sql.FRESHEST_HOUR_SQL,
     "partition_readiness": hours_sql.PARTITION_READINESS_SQL,
@@ -74,6 +76,7 @@ JOB_CASES = {
     "gold_daily_write": jobs_sql.GOLD_DAILY_WRITE_SQL,
     "gold_monthly_write": jobs_sql.GOLD_MONTHLY_WRITE_SQL,
     "land_bronze": jobs_sql.LAND_BRONZE_SQL,
+    "raw_lines_to_silver": archive_sql.RAW_LINES_TO_SILVER_SQL,
     "gold_refresh": jobs_sql.GOLD_REFRESH_SQL,
 }
 
