@@ -134,3 +134,35 @@ def test_day_scan_prunes_partitions(spark):
     assert df.count() == 2
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def _write_archive_file(root, key, records):
+    import gzip
+    import os
+
+    path = os.path.join(root, key)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        for r in records:
+            f.write((r if isinstance(r, str) else json.dumps(r)) + "\n")
+
+
+def test_archive_files_scan_by_tree_and_by_day(spark, tmp_path):
+    import pytest
+
+    root = str(tmp_path / "lake")
+    _write_archive_file(root, "bronze/2025/07/10/12/data.json.gz", [GOOD, "{broken"])
+    _write_archive_file(root, "bronze/2025/07/10/13/data.json.gz", [dict(GOOD, id="12")])
+    _write_archive_file(root, "bronze/2025/07/11/00/data.json.gz", [dict(GOOD, id="13")])
+    every = archive.read_archive(spark, root)
+    got = sorted(((r.source_file, r.id) for r in every.collect()), key=repr)
+    assert got == [
+        ("bronze/2025/07/10/12/data.json.gz", "11"),
+        ("bronze/2025/07/10/12/data.json.gz", None),
+        ("bronze/2025/07/10/13/data.json.gz", "12"),
+        ("bronze/2025/07/11/00/data.json.gz", "13"),
+    ]
+    day = archive.scan_day_files(spark, root, "2025-07-10")
+    assert sorted(r.id for r in day.collect() if r.id) == ["11", "12"]
+    with pytest.raises(Exception):
+        archive.scan_day_files(spark, root, "2025-07-12").count()

@@ -306,3 +306,9 @@ def test_plans_have_no_python_evaluation(spark):
     df = reports.repo_health(commits_df(spark, _repo_day("org/a", 5, 3)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_display_order(spark):
+    rows = _repo_day("org/a", 6, 3) + _repo_day("org/b", 9, 3, day=dt.date(2025, 7, 9))
+    df = reports.in_display_order("repo_health", reports.repo_health(commits_df(spark, rows)))
+    assert [(r.date.day, r.rank) for r in df.collect()] == [(9, 1), (10, 1)]
