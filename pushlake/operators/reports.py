@@ -338,23 +338,25 @@ def contributor_consistency(
     return per_month.withColumn("consistency_level", consistency_level(F.col("active_days")))
 
 
-# Presentation order of each report; ties are broken so the order is total.
-DISPLAY_ORDER = {
-    "repo_health": [F.col("date").asc(), F.col("rank").asc()],
-    "branch_activity": [
-        F.col("date").asc(),
-        F.col("repo_name").asc_nulls_last(),
-        F.col("commit_count").desc(),
-        F.col("branch").asc_nulls_last(),
-    ],
-    "contributor_consistency": [
-        F.col("month").asc(),
-        F.col("year").asc(),
-        F.col("repo_name").asc_nulls_last(),
-        F.col("contributor").asc_nulls_last(),
-        F.col("contributor_email").asc_nulls_last(),
-    ],
-}
+def display_order(name: str) -> list[Column]:
+    """Presentation order of each report; ties are broken so the order is total."""
+    orders = {
+        "repo_health": [F.col("date").asc(), F.col("rank").asc()],
+        "branch_activity": [
+            F.col("date").asc(),
+            F.col("repo_name").asc_nulls_last(),
+            F.col("commit_count").desc(),
+            F.col("branch").asc_nulls_last(),
+        ],
+        "contributor_consistency": [
+            F.col("month").asc(),
+            F.col("year").asc(),
+            F.col("repo_name").asc_nulls_last(),
+            F.col("contributor").asc_nulls_last(),
+            F.col("contributor_email").asc_nulls_last(),
+        ],
+    }
+    return orders[name]
 
 
 def in_display_order(name: str, report: DataFrame) -> DataFrame:
@@ -362,4 +364,4 @@ def in_display_order(name: str, report: DataFrame) -> DataFrame:
     count, or by month. A global sort; stored tables carry no order, so use it
     for display and exports only.
     """
-    return report.orderBy(*DISPLAY_ORDER[name])
+    return report.orderBy(*display_order(name))
