@@ -212,7 +212,13 @@ def branch_activity(commits: DataFrame, top_n: int = 100, true_counts: bool = Fa
     its repository holds that day, as a many-to-many join of commits with the
     slot list would count them. ``true_counts=True`` keeps the real counts.
     """
-    counts = branch_daily_counts(commits)
+    return branch_activity_from_counts(branch_daily_counts(commits), top_n, true_counts)
+
+
+def branch_activity_from_counts(
+    counts: DataFrame, top_n: int = 100, true_counts: bool = False
+) -> DataFrame:
+    """Branch activity from per (repository, branch, day) commit counts."""
     slots = (
         top_branches_daily(counts, top_n)
         .where(F.col("repo_name").isNotNull())
@@ -311,8 +317,21 @@ def contributor_consistency(
     and, unlike a semi-join, is not pushed below the aggregate, so both uses
     share one shuffle); a null repository never matches.
     """
+    return contributor_consistency_from_counts(
+        _author_day_counts(commits), top_n, min_active_days, by_year
+    )
+
+
+def contributor_consistency_from_counts(
+    author_days: DataFrame,
+    top_n: int = 20,
+    min_active_days: int = 1,
+    by_year: bool = False,
+) -> DataFrame:
+    """Contributor consistency from per (repository, author, email, year,
+    month, date) commit counts ``n``."""
     period = _period_cols(by_year)
-    fine = _with_period(_author_day_counts(commits), by_year)
+    fine = _with_period(author_days, by_year)
     top = (
         _rank_repos(fine, period, top_n)
         .where(F.col("repo_name").isNotNull())
@@ -365,3 +384,50 @@ def in_display_order(name: str, report: DataFrame) -> DataFrame:
     for display and exports only.
     """
     return report.orderBy(*display_order(name))
+
+
+# One aggregate that all three reports can be derived from.
+REPORT_COUNT_KEYS = ["repo_name", "ref", "author_name", "author_email", "year", "month", "date"]
+
+
+def report_counts(commits: DataFrame) -> DataFrame:
+    """Non-automation commits per (repository, branch, author, email, year, month, date).
+
+    Every report is a roll-up of these counts, so a job computing all three
+    reads and shuffles the commits once; the result is far smaller than the
+    commits (one row per author-branch-day).
+    """
+    return (
+        commits.transform(exclude_bots)
+        .withColumn("date", utc_date("created_at"))
+        .groupBy(*REPORT_COUNT_KEYS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def activity_from_counts(counts: DataFrame) -> DataFrame:
+    """repo_daily_activity as a roll-up of ``report_counts``."""
+    return (
+        counts.where(F.col("date").isNotNull())
+        .groupBy("repo_name", "date")
+        .agg(
+            F.sum("n").cast("long").alias("commit_count"),
+            F.count_distinct("author_name").alias("contributor_count"),
+        )
+    )
+
+
+def branch_counts_from_counts(counts: DataFrame) -> DataFrame:
+    """branch_daily_counts as a roll-up of ``report_counts``."""
+    return (
+        counts.where(F.col("date").isNotNull())
+        .groupBy("repo_name", "ref", "date")
+        .agg(F.sum("n").cast("long").alias("commit_count"))
+    )
+
+
+def author_days_from_counts(counts: DataFrame) -> DataFrame:
+    """Per (repository, author, email, year, month, date) counts from ``report_counts``."""
+    return counts.groupBy("repo_name", "author_name", "author_email", "year", "month", "date").agg(
+        F.sum("n").cast("long").alias("n")
+    )

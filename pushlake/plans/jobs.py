@@ -25,7 +25,7 @@ from pushlake.schemas import (
     MONTH_PARTITIONS,
     REPO_HEALTH_TABLE_SCHEMA,
 )
-from pushlake.session import use_utc
+from pushlake.session import materialize, use_utc
 from pushlake.sources import archive
 from pushlake.sources.tables import (
     append_table,
@@ -106,12 +106,21 @@ def rebuild_silver_from_lines(lines: DataFrame, path: str) -> DataFrame:
 
 def compute_report(name: str, commits: DataFrame) -> DataFrame:
     """One report with its table's partition columns, in stored column order."""
+    return report_from_counts(name, reports.report_counts(commits))
+
+
+def report_from_counts(name: str, counts: DataFrame) -> DataFrame:
+    """One report from the shared ``reports.report_counts`` aggregate."""
     if name == "repo_health":
-        out = with_date_parts(reports.repo_health(commits))
+        out = with_date_parts(
+            reports.repo_health_from_activity(reports.activity_from_counts(counts))
+        )
     elif name == "branch_activity":
-        out = with_date_parts(reports.branch_activity(commits))
+        out = with_date_parts(
+            reports.branch_activity_from_counts(reports.branch_counts_from_counts(counts))
+        )
     elif name == "contributor_consistency":
-        out = reports.contributor_consistency(commits)
+        out = reports.contributor_consistency_from_counts(reports.author_days_from_counts(counts))
     else:
         raise ValueError(f"unknown report {name!r}")
     return out.select(*[f.name for f in REPORT_TABLES[name].schema.fields])
@@ -157,25 +166,22 @@ def refresh_gold(
 
     ``create=None`` decides per target table: a missing table is created, an
     existing one has only the partitions present in the new result replaced.
-    The bot-filtered projection of the commits is shared by all three reports
-    and held in memory for the job. Returns one row per written partition.
+    The commits are read and shuffled once, into the shared per author-branch-
+    day counts, which are checkpointed to the shared checkpoint folder; the
+    three reports are roll-ups of them. Returns one row per written partition.
     """
     spark = use_utc(commits.sparkSession)
-    shared = reports.exclude_bots(commits).select(
-        "created_at", "repo_name", "ref", "author_name", "author_email", "year", "month"
-    )
-    shared = shared.persist()
+    counts = materialize(reports.report_counts(commits))
     summaries = []
-    try:
-        for name in REPORTS:
-            path = report_path(gold_root, name)
-            make = (not table_exists(spark, path)) if create is None else create
-            report = compute_report(name, shared).persist()
+    for name in REPORTS:
+        path = report_path(gold_root, name)
+        make = (not table_exists(spark, path)) if create is None else create
+        report = report_from_counts(name, counts).persist()
+        try:
             write_report(report, path, name, make)
             summaries.append(_collect_counts(report, name))
+        finally:
             report.unpersist()
-    finally:
-        shared.unpersist()
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

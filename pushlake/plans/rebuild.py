@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushlake.operators import reports
 from pushlake.plans import jobs
 from pushlake.schemas import DAY_PARTITIONS, MONTH_PARTITIONS
 from pushlake.session import materialize
@@ -61,10 +62,10 @@ def rebuild_touched_reports(
     if not days:
         return
     stored = read_silver(spark, silver_path)
-    day_rows = on_days(stored, days)
+    day_counts = materialize(reports.report_counts(on_days(stored, days)))
     for name in ("repo_health", "branch_activity"):
         table = jobs.REPORT_TABLES[name]
-        report = jobs.compute_report(name, day_rows)
+        report = jobs.report_from_counts(name, day_counts)
         replace_periods(
             report, jobs.report_path(gold_root, name), table.schema, DAY_PARTITIONS, days
         )
