@@ -50,11 +50,14 @@ def approx_top_repos_monthly(
         .agg(F.expr(f"approx_top_k(repo_name, {int(top_n)}, {int(max_items)})").alias("_top"))
     )
     items = tops.select("month", F.posexplode("_top").alias("_pos", "_item"))
-    return items.select(
+    listed = items.select(
         F.col("_item.item").alias("repo_name"),
         "month",
         F.col("_item.count").cast("long").alias("est_commits"),
     )
+    # At most top_n rows per month: sorting them is cheap and makes the
+    # listing order explicit.
+    return listed.orderBy("month", F.col("est_commits").desc(), F.col("repo_name").asc_nulls_last())
 
 
 def approx_daily_count_quantiles(

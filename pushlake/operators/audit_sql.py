@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the archive and commit audits."""
 
-from pushlake.operators.cleaning_sql import DEDUPE_COMMITS_SQL
+from pushlake.operators.cleaning_sql import DEDUPE_COMMITS_SQL, DERIVE_COLUMNS_SQL
 
 # Event id text to BIGINT, null for anything but a decimal integer.
 ID_EXPR = (
@@ -173,3 +173,26 @@ UNION ALL
 SELECT 'month' AS kind, y.year, m.month, CAST(NULL AS INTEGER) AS day
 FROM years y, (SELECT DISTINCT month FROM added) m"""
 )
+
+
+_REST = (
+    "created_at", "actor_id", "actor_login", "repo_name", "ref", "head_sha", "before_sha",
+    "author_email", "author_name", "commit_message", "commit_url", "commit_message_length",
+    "repo_owner", "year", "month", "day",
+)
+
+REDELIVERY_CONFLICTS_SQL = (
+    "WITH d AS ("
+    + DERIVE_COLUMNS_SQL
+    + ")\nSELECT event_id, commit_sha, deliveries, variants, list_filter([\n    "
+    + ",\n    ".join(
+        f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) "
+        f"THEN '{c}' END"
+        for c in _REST
+    )
+    + "\n], lambda x: x IS NOT NULL) AS differing_fields\nFROM (\n"
+    + "    SELECT *, count(*) OVER k AS deliveries,\n"
+    + "        count(DISTINCT {" + ", ".join(f"'{c}': {c}" for c in _REST) + "}) OVER k AS variants\n"
+    + "    FROM d WINDOW k AS (PARTITION BY event_id, commit_sha)\n"
+    + ") WHERE variants > 1\nGROUP BY event_id, commit_sha, deliveries, variants"
+)

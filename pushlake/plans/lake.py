@@ -145,6 +145,10 @@ def redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     return audit.redelivered_events(archive_events(spark, root))
 
 
+def redelivery_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return audit.redelivery_conflicts(derive_columns(spark, root))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_arrivals(archive_events(spark, root))
 

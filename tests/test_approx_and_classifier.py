@@ -48,12 +48,13 @@ def test_approx_heavy_hitters_within_bound(spark, data_dir, folder):
             assert (m, repo) in listed
     for (m, repo), e in listed.items():
         assert abs(e - true[(m, repo)]) <= 0.01 * total[m]
+    months = [r.month for r in est]
+    assert months == sorted(months)
     for m in total:
         rows = [r for r in est if r.month == m]
         assert len(rows) <= 20
-        ordered = sorted(rows, key=lambda r: -r.est_commits)
-        for i, a in enumerate(ordered):
-            for b in ordered[i + 1:]:
+        for i, a in enumerate(rows):
+            for b in rows[i + 1:]:
                 if true[(m, b.repo_name)] > true[(m, a.repo_name)]:
                     assert true[(m, b.repo_name)] - true[(m, a.repo_name)] <= 0.02 * total[m]
 

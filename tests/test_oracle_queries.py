@@ -88,3 +88,11 @@ def test_written_tables_match_reference_sql(spark, data_dir, name):
     df = getattr(lake, name)(spark, str(root))
     n = assert_same(df, con, JOB_CASES[name])
     assert n > 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_redelivery_conflicts_match_reference_sql(spark, data_dir, folder):
+    root = data_dir / folder
+    df = lake.redelivery_conflicts(spark, str(root))
+    n = assert_same(df, duck(root), audit_sql.REDELIVERY_CONFLICTS_SQL)
+    assert n > 0
