@@ -166,3 +166,20 @@ def test_archive_files_scan_by_tree_and_by_day(spark, tmp_path):
     assert sorted(r.id for r in day.collect() if r.id) == ["11", "12"]
     with pytest.raises(Exception):
         archive.scan_day_files(spark, root, "2025-07-12").count()
+
+
+def test_listing_feeds_readiness(spark, tmp_path):
+    from pushlake.operators import hours
+
+    root = str(tmp_path / "store")
+    _write_archive_file(root, "bronze/2025/07/10/12/data.json.gz", [GOOD])
+    _write_archive_file(root, "bronze/2025/07/10/13/data.json.gz.tmp", [GOOD])
+    listing = archive.list_files(spark, root, "local")
+    assert "content" not in listing.columns
+    ready = {
+        r.hour_start.hour: (r.present, r.partial, r.ready)
+        for r in hours.partition_readiness(
+            listing, "2025-07-10 12:00:00", "2025-07-10 14:00:00", stores=("local",)
+        ).collect()
+    }
+    assert ready == {12: (True, False, True), 13: (False, True, False), 14: (False, False, False)}
