@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushlake.session import materialize
+
 # Lower-cased message openings typical of generated commits.
 TEMPLATE_PREFIXES = (
     "bump ",
@@ -174,6 +176,6 @@ def score(model: AuthorModel, features: DataFrame, threshold: float = 0.5) -> Da
 
 def automation_author_scores(commits: DataFrame, labels: DataFrame) -> tuple[DataFrame, AuthorModel]:
     """Train without the held-out labels, then score every commit author."""
-    features = author_features(commits).persist()
+    features = materialize(author_features(commits))
     model = train(features, labels)
     return score(model, features), model

@@ -126,19 +126,27 @@ def report_from_counts(name: str, counts: DataFrame) -> DataFrame:
     return out.select(*[f.name for f in REPORT_TABLES[name].schema.fields])
 
 
-def write_report(report: DataFrame, path: str, name: str, create: bool) -> None:
-    """Create or replace a report table, or replace only its partitions in ``report``.
+def by_report_partition(report: DataFrame, name: str) -> DataFrame:
+    """Hash-partition a report on its table partitions, across the cluster.
 
-    Daily reports leave their ranking window hash-partitioned by date, so each
-    day's rows are already in one task and are written without a rebalance.
-    The monthly report is spread over its grouping keys and is rebalanced.
+    Reports are small (top-N rows per day), so adaptive execution would merge
+    them into one task, which would then write every day's file in turn. Each
+    day's (or month's) rows go to one task instead, and the files of different
+    days are written in parallel, one file per partition.
     """
+    parts = REPORT_TABLES[name].partitions
+    n = report.sparkSession.sparkContext.defaultParallelism
+    return report.repartition(n, *parts)
+
+
+def write_report(report: DataFrame, path: str, name: str, create: bool) -> None:
+    """Create or replace a report table, or replace only its partitions in ``report``."""
     table = REPORT_TABLES[name]
-    clustered = table.partitions == DAY_PARTITIONS
+    clustered = by_report_partition(report, name)
     if create:
-        replace_table(report, path, table.partitions, rebalance=not clustered)
+        replace_table(clustered, path, table.partitions, rebalance=False)
     else:
-        replace_partitions(report, path, table.partitions, rebalance=not clustered)
+        replace_partitions(clustered, path, table.partitions, rebalance=False)
 
 
 def read_report(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
@@ -176,12 +184,9 @@ def refresh_gold(
     for name in REPORTS:
         path = report_path(gold_root, name)
         make = (not table_exists(spark, path)) if create is None else create
-        report = report_from_counts(name, counts).persist()
-        try:
-            write_report(report, path, name, make)
-            summaries.append(_collect_counts(report, name))
-        finally:
-            report.unpersist()
+        report = materialize(by_report_partition(report_from_counts(name, counts), name))
+        write_report(report, path, name, make)
+        summaries.append(_collect_counts(report, name))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -189,7 +194,7 @@ def refresh_gold(
 
 
 def _collect_counts(report: DataFrame, name: str) -> DataFrame:
-    """Partition counts of a persisted report, taken before it is released.
+    """Partition counts of a materialised report.
 
     One row per report partition, so at most one per calendar day.
     """

@@ -45,15 +45,10 @@ def work_dir(spark: SparkSession, label: str) -> str:
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    The rows are cached while the checkpoint is written, so the plan runs a
-    single time; this matters inside ``foreachBatch``, where rerunning a
-    stateful plan would redo its state updates. The checkpoint lives in the
-    shared checkpoint folder, so it survives the loss of an executor.
+    An eager checkpoint runs the plan a single time, writing its rows to the
+    shared checkpoint folder, so the result survives the loss of an executor
+    and later uses read the files instead of recomputing. It also keeps the
+    partition count adaptive execution chose, which a cached plan would not.
     """
     shared_dir(df.sparkSession)
-    df.persist()
-    try:
-        out = df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-    return out
+    return df.checkpoint(eager=True)
