@@ -18,7 +18,7 @@ from pushlake.operators import reports
 from pushlake.plans import jobs
 from pushlake.schemas import DAY_PARTITIONS, MONTH_PARTITIONS
 from pushlake.session import materialize
-from pushlake.sources.tables import empty_partitions, read_silver, replace_partitions
+from pushlake.sources.tables import day_filter, empty_partitions, read_silver, replace_partitions
 
 
 def day_list(rows: DataFrame) -> list[tuple]:
@@ -28,9 +28,8 @@ def day_list(rows: DataFrame) -> list[tuple]:
 
 
 def on_days(stored: DataFrame, days: list[tuple]) -> DataFrame:
-    spark = stored.sparkSession
-    day_df = spark.createDataFrame(days, "year int, month int, day int")
-    return stored.join(F.broadcast(day_df), DAY_PARTITIONS, "left_semi")
+    """The rows of the listed day partitions, read through those folders only."""
+    return stored.where(day_filter(days))
 
 
 def replace_periods(

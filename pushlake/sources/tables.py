@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,3 +156,25 @@ def scan_silver_days(commits: DataFrame, first_day: str, last_day: str) -> DataF
         & F.col("day").isNotNull()
         & key.between(lo, hi)
     )
+
+
+def day_filter(days: list[tuple]) -> Column:
+    """A filter on (year, month, day) matching exactly the listed days.
+
+    Written as plain comparisons on the partition columns, grouped by month,
+    so Spark prunes partitions when it plans the scan: only the listed days'
+    folders are opened. A null part matches only a null (the partition of
+    rows without a push time).
+    """
+    by_month: dict[tuple, list] = {}
+    for y, m, d in days:
+        by_month.setdefault((y, m), []).append(d)
+    out = F.lit(False)
+    for (y, m), ds in sorted(by_month.items(), key=repr):
+        cond = F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m))
+        known = sorted(d for d in ds if d is not None)
+        day_cond = F.col("day").isin(known) if known else F.lit(False)
+        if any(d is None for d in ds):
+            day_cond = day_cond | F.col("day").isNull()
+        out = out | (cond & day_cond)
+    return out

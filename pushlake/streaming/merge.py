@@ -27,6 +27,7 @@ from pushlake.functions.columns import null_safe_key_match
 from pushlake.schemas import DAY_PARTITIONS, SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from pushlake.session import materialize
 from pushlake.sources.tables import (
+    day_filter,
     append_table,
     empty_partitions,
     read_silver,
@@ -137,14 +138,7 @@ def _drop_rows(
     silver_path: str,
 ) -> None:
     """Rewrite the listed day partitions without the removed rows."""
-    part_df = spark.createDataFrame(parts, "year int, month int, day int")
-    in_parts = stored.join(
-        F.broadcast(part_df),
-        null_safe_key_match(
-            [stored[c] for c in DAY_PARTITIONS], [part_df[c] for c in DAY_PARTITIONS]
-        ),
-        "left_semi",
-    )
+    in_parts = stored.where(day_filter(parts))
     gone = removed.select(*[F.col(k).alias("_r_" + k) for k in SILVER_KEY])
     cond = null_safe_key_match([in_parts[k] for k in SILVER_KEY], [gone["_r_" + k] for k in SILVER_KEY])
     kept = materialize(in_parts.join(gone, cond, "left_anti"))
