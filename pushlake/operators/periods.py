@@ -56,3 +56,23 @@ def touched_periods(added: DataFrame, stored: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("day"),
     )
     return days.unionByName(month_rows)
+
+
+def narrow_to_key_range(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows whose event id lies in the range of ``new``'s ids (or is null).
+
+    Only such rows can share a key with ``new``, so comparing against them is
+    exact; ids grow with time, so on a large table Parquet statistics skip
+    almost every row group. Computes the range with one small aggregate.
+    """
+    bounds = new.agg(
+        F.min("event_id").alias("lo"),
+        F.max("event_id").alias("hi"),
+        F.max(F.col("event_id").isNull().cast("int")).alias("nulls"),
+    ).first()
+    keep = F.lit(False)
+    if bounds["lo"] is not None:
+        keep = F.col("event_id").between(bounds["lo"], bounds["hi"])
+    if bounds["nulls"]:
+        keep = keep | F.col("event_id").isNull()
+    return stored.where(keep)

@@ -79,7 +79,8 @@ def hourly_cycle(
     )
     new = materialize(cleaning.silver_commits(events))
     if table_exists(spark, silver_path):
-        added = materialize(periods.unseen_commits(new, read_silver(spark, silver_path)))
+        stored = periods.narrow_to_key_range(read_silver(spark, silver_path), new)
+        added = materialize(periods.unseen_commits(new, stored))
     else:
         added = new
     append_table(added, silver_path, DAY_PARTITIONS)

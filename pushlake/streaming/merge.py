@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushlake.functions.columns import null_safe_key_match
+from pushlake.operators.periods import narrow_to_key_range
 from pushlake.schemas import DAY_PARTITIONS, SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from pushlake.session import materialize
 from pushlake.sources.tables import (
@@ -49,26 +50,12 @@ class MergeResult:
 
 
 def _stored_candidates(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows sharing a key with the batch.
-
-    The scan is first narrowed to the batch's event id range, which Parquet
-    statistics turn into skipped row groups, since ids grow with time.
-    """
-    bounds = batch.agg(
-        F.min("event_id").alias("lo"),
-        F.max("event_id").alias("hi"),
-        F.max(F.col("event_id").isNull().cast("int")).alias("nulls"),
-    ).first()
-    in_range = F.lit(False)
-    if bounds["lo"] is not None:
-        in_range = F.col("event_id").between(bounds["lo"], bounds["hi"])
-    if bounds["nulls"]:
-        in_range = in_range | F.col("event_id").isNull()
+    """Stored rows sharing a key with the batch, searched within its id range."""
     keys = batch.select(*[F.col(k).alias("_b_" + k) for k in SILVER_KEY])
     cond = null_safe_key_match(
         [stored[k] for k in SILVER_KEY], [keys["_b_" + k] for k in SILVER_KEY]
     )
-    return stored.where(in_range).join(keys, cond, "left_semi")
+    return narrow_to_key_range(stored, batch).join(keys, cond, "left_semi")
 
 
 def merge_batch(
