@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pushlake.functions.columns import null_safe_key_match
 from pushlake.operators import cleaning, reports
-from pushlake.plans import jobs
 from pushlake.schemas import (
     DAY_PARTITIONS,
     EVENT_SCHEMA,

@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pushlake.operators import approx, classifier, reports
+from pushlake.operators import classifier, reports
 from pushlake.plans import lake
 
 
