@@ -431,3 +431,28 @@ def author_days_from_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("repo_name", "author_name", "author_email", "year", "month", "date").agg(
         F.sum("n").cast("long").alias("n")
     )
+
+
+def repo_health_excluding(
+    commits: DataFrame, automation_emails: DataFrame, top_n: int = 50
+) -> DataFrame:
+    """Repository health with automation decided per email by a given list.
+
+    ``automation_emails`` holds an ``author_email`` column, for example the
+    emails the learned author scores flag; their commits are removed instead
+    of applying the substring rules. Rows with a null name or email are
+    dropped as in the rule-based report. The list is joined as an anti-join,
+    so its size is never assumed.
+    """
+    flagged = automation_emails.select(F.col("author_email").alias("_flagged")).distinct()
+    kept = commits.where(F.col("author_name").isNotNull() & F.col("author_email").isNotNull())
+    kept = kept.join(flagged, kept["author_email"] == flagged["_flagged"], "left_anti")
+    activity = (
+        kept.transform(with_date)
+        .groupBy("repo_name", "date")
+        .agg(
+            F.count(F.lit(1)).alias("commit_count"),
+            F.count_distinct("author_name").alias("contributor_count"),
+        )
+    )
+    return repo_health_from_activity(activity, top_n)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushlake.operators import approx, audit, cleaning, hours, periods, reports
+from pushlake.operators import approx, audit, classifier, cleaning, hours, periods, reports
 from pushlake.plans import jobs
 from pushlake.session import use_utc, work_dir
 from pushlake.sources import archive
@@ -258,3 +258,9 @@ def automation_author_classifier(spark: SparkSession, root: str) -> DataFrame:
     return jobs.write_author_scores(
         commit_history(spark, root), author_labels(spark, root), work_dir(spark, "authors")
     )
+
+
+def scored_repo_health(spark: SparkSession, root: str) -> DataFrame:
+    commits = commit_history(spark, root)
+    scores, _ = classifier.automation_author_scores(commits, author_labels(spark, root))
+    return reports.repo_health_excluding(commits, scores.where("is_automation"))

@@ -312,3 +312,17 @@ def test_display_order(spark):
     rows = _repo_day("org/a", 6, 3) + _repo_day("org/b", 9, 3, day=dt.date(2025, 7, 9))
     df = reports.in_display_order("repo_health", reports.repo_health(commits_df(spark, rows)))
     assert [(r.date.day, r.rank) for r in df.collect()] == [(9, 1), (10, 1)]
+
+
+def test_health_with_a_learned_automation_list(spark):
+    rows = _repo_day("org/a", 10, 6) + _repo_day("org/b", 8, 2) + [
+        stored_commit(repo="org/b", author="release-please", email="release@tools.example", event_id=900 + i)
+        for i in range(20)
+    ]
+    df = commits_df(spark, rows)
+    rule_based = {r.repo_name: r.commit_count for r in reports.repo_health(df).collect()}
+    assert rule_based["org/b"] == 28
+    flagged = spark.createDataFrame([("release@tools.example",)], "author_email string")
+    learned = {r.repo_name: r for r in reports.repo_health_excluding(df, flagged).collect()}
+    assert learned["org/b"].commit_count == 8 and learned["org/b"].max_commits == 10
+    assert learned["org/a"].rank == 1
