@@ -23,8 +23,10 @@ from pushlake.operators import cleaning, reports
 from pushlake.schemas import (
     DAY_PARTITIONS,
     EVENT_SCHEMA,
+    REPO_HEALTH_SCHEMA,
     REPO_HEALTH_TABLE_SCHEMA,
     SILVER_SCHEMA,
+    field_names,
 )
 from pushlake.session import materialize, use_utc
 from pushlake.sources.archive import HOUR_PARTITIONS
@@ -301,4 +303,4 @@ def stream_repo_health(
     stream = _author_day_counts(read_commit_stream(spark, source, max_files_per_trigger))
     run_until_caught_up(stream, on_batch, f"{base}/checkpoint", output_mode="update")
     health = read_stored(spark, health_path, REPO_HEALTH_TABLE_SCHEMA)
-    return health.select(*[f.name for f in REPO_HEALTH_TABLE_SCHEMA.fields][:10])
+    return health.select(*field_names(REPO_HEALTH_SCHEMA))
