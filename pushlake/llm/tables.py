@@ -1,0 +1,22 @@
+"""Reading the corpus tables, and joins with a side of checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 100_000
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table `name` of the folder `root`, stored as Parquet."""
+    return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A table of a few plain columns, to be broadcast if it has at most `rows` rows.
+
+    Beyond that, the join that uses it shuffles. The table is counted, so it
+    should be checkpointed.
+    """
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
