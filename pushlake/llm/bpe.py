@@ -13,7 +13,6 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -137,19 +136,16 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = (
     each. `keep` must not name the three added columns.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_tokens long, token_ids binary, decoded string")
+    def run(texts: pd.Series) -> pd.DataFrame:
         bpe = load(vocabulary)
-        for batch in batches:
-            ids = [bpe.encode(text or "") for text in batch.pop("__text")]
-            yield batch.assign(
-                n_tokens=[len(i) for i in ids],
-                token_ids=[np.array(i, dtype="<u4").tobytes() for i in ids],
-                decoded=[bpe.decode(i) for i in ids],
-            )
-
-    chosen = docs.select(*keep, F.col("text").alias("__text"))
-    schema = docs.select(*keep).schema
-    for name, kind in (("n_tokens", "long"), ("token_ids", "binary"), ("decoded", "string")):
-        schema = schema.add(name, kind)
-    return chosen.mapInPandas(run, schema)
-
+        ids = [bpe.encode(text or "") for text in texts]
+        return pd.DataFrame(
+            {
+                "n_tokens": pd.Series([len(i) for i in ids], dtype="int64"),
+                "token_ids": pd.Series([np.array(i, dtype="<u4").tobytes() for i in ids], dtype=object),
+                "decoded": pd.Series([bpe.decode(i) for i in ids], dtype=object),
+            }
+        )
+
+    return docs.select(*keep, run("text").alias("__encoded")).select(*keep, "__encoded.*")

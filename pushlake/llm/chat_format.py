@@ -9,7 +9,6 @@ escaped: a backslash goes behind the `<|` of each control string.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -79,19 +78,19 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     conversation with a null id.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            formatted = [render([(t["role"], t["text"]) for t in turns]) for turns in batch["turns"]]
-            spans = [
-                [{"start": a, "end": b} for role, _, a, b in parse(text) if role == trained_role] for text in formatted
-            ]
-            yield pd.DataFrame({"conv_id": batch["conv_id"], "formatted": formatted, "loss_spans": spans})
+    @F.pandas_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
+    def run(conversations: pd.Series) -> pd.DataFrame:
+        formatted = [render([(t["role"], t["text"]) for t in turns]) for turns in conversations]
+        spans = [
+            [{"start": a, "end": b} for role, _, a, b in parse(text) if role == trained_role] for text in formatted
+        ]
+        return pd.DataFrame({"formatted": formatted, "loss_spans": spans}, dtype=object)
 
-    kind = turns.select("conv_id").schema["conv_id"].dataType.simpleString()
     empty = F.lit("")
     row = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
     return (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(row)).alias("turns"))
-        .mapInPandas(run, f"conv_id {kind}, formatted string, loss_spans array<struct<start: long, end: long>>")
+        .select("conv_id", run("turns").alias("found"))
+        .select("conv_id", "found.*")
     )

@@ -13,11 +13,11 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
@@ -234,10 +234,8 @@ def extract_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, .
     give an empty text. Repeated rows keep a row each.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pages = batch.pop("__html")
-            yield batch.assign(text=[main_text(page) for page in pages])
+    @F.pandas_udf("string")
+    def run(pages: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page) for page in pages], dtype=object)
 
-    chosen = pages.select(*keep, pages[html_column].alias("__html"))
-    return chosen.mapInPandas(run, pages.select(*keep).schema.add("text", "string"))
+    return pages.select(*keep, run(html_column).alias("text"))

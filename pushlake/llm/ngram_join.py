@@ -53,27 +53,26 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _set_class(tokens: np.ndarray) -> int:
-    """A 64-bit digest of a sorted set."""
+    """A 64-bit digest of a sorted set; 0 for the empty one."""
+    if not len(tokens):
+        return 0
     places = mix(np.arange(1, len(tokens) + 1, dtype=np.uint64))
     return int(mix(np.bitwise_xor.reduce(mix(tokens + places), keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
 def shingle_classes(docs: DataFrame, words: int) -> DataFrame:
-    """`doc_id, n_shingles, set_class` of every row of `docs`."""
+    """`doc_id, n_shingles, set_class` of every row of `docs`; the class of an empty set is null."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_hashes(text, words) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "set_class": [_set_class(s) if len(s) else None for s in sets],
-                }
-            ).astype({"doc_id": "Int64", "set_class": "Int64"})
+    @F.pandas_udf("n_shingles long, set_class long")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_hashes(text, words) for text in texts]
+        return pd.DataFrame(
+            {"n_shingles": [len(s) for s in sets], "set_class": [_set_class(s) for s in sets]}, dtype="int64"
+        )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "doc_id long, n_shingles long, set_class long"
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), run("text").alias("found"))
+    return found.select(
+        "doc_id", "found.n_shingles", F.expr("IF(found.n_shingles > 0, found.set_class, NULL)").alias("set_class")
     )
 
 
