@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 # Contractions, runs of letters, single digits and runs of anything else but white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -139,13 +139,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = (
     @F.pandas_udf("n_tokens long, token_ids binary, decoded string")
     def run(texts: pd.Series) -> pd.DataFrame:
         bpe = load(vocabulary)
-        ids = [bpe.encode(text or "") for text in texts]
-        return pd.DataFrame(
-            {
-                "n_tokens": pd.Series([len(i) for i in ids], dtype="int64"),
-                "token_ids": pd.Series([np.array(i, dtype="<u4").tobytes() for i in ids], dtype=object),
-                "decoded": pd.Series([bpe.decode(i) for i in ids], dtype=object),
-            }
-        )
+        rows = []
+        for text in texts:  # lists of ids take much more memory than their bytes
+            ids = bpe.encode(text or "")
+            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), bpe.decode(ids)))
+        return pd.DataFrame(rows, columns=["n_tokens", "token_ids", "decoded"])
 
     return docs.select(*keep, run("text").alias("__encoded")).select(*keep, "__encoded.*")
