@@ -59,20 +59,32 @@ def touched_periods(added: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def narrow_to_key_range(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows whose event id lies in the range of ``new``'s ids (or is null).
+    """Stored rows whose event id lies in the id range of a push day of ``new`` (or is null).
 
     Only such rows can share a key with ``new``, so comparing against them is
     exact; ids grow with time, so on a large table Parquet statistics skip
-    almost every row group. Computes the range with one small aggregate.
+    almost every row group. Each push day has a range of its own: a late event
+    adds its own few ids instead of widening the range back to its day. The
+    ranges are one small aggregate with a row per calendar day.
     """
-    bounds = new.agg(
-        F.min("event_id").alias("lo"),
-        F.max("event_id").alias("hi"),
-        F.max(F.col("event_id").isNull().cast("int")).alias("nulls"),
-    ).first()
+    ranges = (
+        new.groupBy("year", "month", "day")
+        .agg(
+            F.min("event_id").alias("lo"),
+            F.max("event_id").alias("hi"),
+            F.max(F.col("event_id").isNull().cast("int")).alias("nulls"),
+        )
+        .collect()
+    )
+    joined: list[list[int]] = []
+    for lo, hi in sorted((r["lo"], r["hi"]) for r in ranges if r["lo"] is not None):
+        if joined and lo <= joined[-1][1] + 1:
+            joined[-1][1] = max(hi, joined[-1][1])
+        else:
+            joined.append([lo, hi])
     keep = F.lit(False)
-    if bounds["lo"] is not None:
-        keep = F.col("event_id").between(bounds["lo"], bounds["hi"])
-    if bounds["nulls"]:
+    for lo, hi in joined:
+        keep = keep | F.col("event_id").between(lo, hi)
+    if any(r["nulls"] for r in ranges):
         keep = keep | F.col("event_id").isNull()
     return stored.where(keep)

@@ -26,10 +26,6 @@ from pushlake.functions.columns import (
     utc_date,
 )
 
-# Largest top-N whose slot table is broadcast; Spark's own per-group limit
-# optimisation applies up to the same size.
-BROADCAST_TOP_N_LIMIT = 1000
-
 # Health score weights and thresholds.
 COMMIT_WEIGHT = 0.6
 CONTRIBUTOR_WEIGHT = 0.4
@@ -48,10 +44,6 @@ HIGH_DAYS = 15
 MODERATE_DAYS = 7
 
 
-def _maybe_broadcast(df: DataFrame, top_n: int) -> DataFrame:
-    return F.broadcast(df) if top_n <= BROADCAST_TOP_N_LIMIT else df
-
-
 def exclude_bots(
     commits: DataFrame,
     name_patterns: Sequence[str] = BOT_NAME_PATTERNS,
@@ -226,7 +218,6 @@ def branch_activity_from_counts(
         .agg(F.count(F.lit(1)).alias("slots"))
         .select(F.col("repo_name").alias("_s_repo"), F.col("date").alias("_s_date"), "slots")
     )
-    slots = _maybe_broadcast(slots, top_n)
     on = counts["repo_name"].eqNullSafe(slots["_s_repo"]) & counts["date"].eqNullSafe(
         slots["_s_date"]
     )
@@ -337,7 +328,6 @@ def contributor_consistency_from_counts(
         .where(F.col("repo_name").isNotNull())
         .select(*[F.col(c).alias("_t_" + c) for c in ["repo_name", *period]])
     )
-    top = _maybe_broadcast(top, top_n)
     on = None
     for c in ["repo_name", *period]:
         t = fine[c].eqNullSafe(top["_t_" + c])

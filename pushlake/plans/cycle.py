@@ -20,7 +20,7 @@ from pushlake.schemas import DAY_PARTITIONS
 from pushlake.session import materialize, use_utc
 from pushlake.sources import archive
 from pushlake.sources.tables import append_table, read_silver, table_exists
-from pushlake.streaming.merge import merge_batch
+from pushlake.streaming.merge import changed_days, merge_batch
 
 CYCLE_SCHEMA = (
     "run_id long, as_of timestamp, fresh_hour timestamp, bronze_key string, "
@@ -121,8 +121,8 @@ def replay_hours(
     for source_file in pending:
         batch = events.where(F.col("source_file") == source_file)
         new = materialize(cleaning.silver_commits(batch))
-        result = merge_batch(new, silver_path, owned_path=owned)
-        touched = new.select(*DAY_PARTITIONS).unionByName(result.removed.select(*DAY_PARTITIONS))
-        rebuild_touched_reports(spark, silver_path, gold_root, touched)
+        journal = f"{base}/removed_days/{source_file.replace('/', '-')}"
+        merge_batch(new, silver_path, owned_path=owned, journal=journal)
+        rebuild_touched_reports(spark, silver_path, gold_root, changed_days(new, journal))
         append_table(spark.createDataFrame([(source_file,)], PROGRESS_SCHEMA), progress, [])
     return read_silver(spark, silver_path)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pushlake.operators import audit, classifier, cleaning, periods, reports
 from pushlake.schemas import (
@@ -56,6 +57,28 @@ REPORT_TABLES = {
 }
 
 
+# Commits per repository, contributor and day: what the monthly report is rolled up from.
+CONTRIBUTOR_DAYS = "contributor_days"
+CONTRIBUTOR_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("author_name", T.StringType()),
+        T.StructField("author_email", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+    ]
+)
+
+
+def contributor_days(counts: DataFrame) -> DataFrame:
+    """The rows of the contributor-day table, from ``reports.report_counts``."""
+    dated = reports.author_days_from_counts(counts.where(F.col("date").isNotNull()))
+    return dated.withColumn("day", F.dayofmonth("date")).select(*[f.name for f in CONTRIBUTOR_DAYS_SCHEMA.fields])
+
+
 def report_path(gold_root: str, name: str) -> str:
     return f"{gold_root.rstrip('/')}/{name}"
 
@@ -181,6 +204,9 @@ def refresh_gold(
     spark = use_utc(commits.sparkSession)
     counts = materialize(reports.report_counts(commits))
     summaries = []
+    days_path = report_path(gold_root, CONTRIBUTOR_DAYS)
+    write_days = replace_table if create or not table_exists(spark, days_path) else replace_partitions
+    write_days(contributor_days(counts), days_path, DAY_PARTITIONS)
     for name in REPORTS:
         path = report_path(gold_root, name)
         make = (not table_exists(spark, path)) if create is None else create
@@ -228,8 +254,10 @@ QUARANTINE_SCHEMA_COLUMNS = ["source_file", "event_id_text", "created_at_text",
 
 def write_quarantine(events: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine table with this load's rejects, partitioned by reason."""
-    replace_table(audit.quarantine_rejects(events), path, ["reason"])
-    stored = events.sparkSession.read.parquet(path)
+    rejects = audit.quarantine_rejects(events)
+    replace_table(rejects, path, ["reason"])
+    # With its schema given, a load without rejects reads back as an empty table.
+    stored = events.sparkSession.read.schema(rejects.schema).parquet(path)
     return stored.select(*QUARANTINE_SCHEMA_COLUMNS)
 
 

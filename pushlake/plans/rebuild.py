@@ -16,9 +16,17 @@ from pyspark.sql import types as T
 
 from pushlake.operators import reports
 from pushlake.plans import jobs
-from pushlake.schemas import DAY_PARTITIONS, MONTH_PARTITIONS
+from pushlake.schemas import DAY_PARTITIONS, MONTH_PARTITIONS, field_names
 from pushlake.session import materialize
-from pushlake.sources.tables import day_filter, empty_partitions, read_silver, replace_partitions
+from pushlake.sources.tables import (
+    day_filter,
+    empty_partitions,
+    read_silver,
+    read_stored,
+    replace_partitions,
+    replace_table,
+    table_exists,
+)
 
 
 def day_list(rows: DataFrame) -> list[tuple]:
@@ -55,7 +63,9 @@ def rebuild_touched_reports(
 
     Daily reports: each touched UTC day, from that day's partition only.
     Contributor consistency: each touched month number in every stored year,
-    because its top repositories pool a month number across years.
+    because its top repositories pool a month number across years. It is rolled
+    up from a stored table of commits per contributor and day, of which only the
+    touched days are counted again; commits of other years are not read.
     """
     days = day_list(touched)
     if not days:
@@ -68,13 +78,21 @@ def rebuild_touched_reports(
         replace_periods(
             report, jobs.report_path(gold_root, name), table.schema, DAY_PARTITIONS, days
         )
+    days_path = jobs.report_path(gold_root, jobs.CONTRIBUTOR_DAYS)
+    if table_exists(spark, days_path):
+        replace_periods(
+            jobs.contributor_days(day_counts), days_path, jobs.CONTRIBUTOR_DAYS_SCHEMA, DAY_PARTITIONS, days
+        )
+    else:
+        replace_table(jobs.contributor_days(reports.report_counts(stored)), days_path, DAY_PARTITIONS)
     months = sorted({m for (_, m, _) in days})
-    in_months = stored.where(F.col("month").isin(months))
-    years = [r[0] for r in stored.where(F.col("year").isNotNull()).select("year").distinct().collect()]
+    author_days = read_stored(spark, days_path, jobs.CONTRIBUTOR_DAYS_SCHEMA)
+    in_months = author_days.where(F.col("month").isin(months))
+    years = {y for (y, _, _) in days} | {r[0] for r in in_months.select("year").distinct().collect()}
     name = "contributor_consistency"
     table = jobs.REPORT_TABLES[name]
-    report = jobs.compute_report(name, in_months)
-    expected = [(y, m) for y in years for m in months]
+    report = reports.contributor_consistency_from_counts(in_months.drop("day")).select(*field_names(table.schema))
+    expected = [(y, m) for y in sorted(years) for m in months]
     replace_periods(
         report, jobs.report_path(gold_root, name), table.schema, MONTH_PARTITIONS, expected
     )

@@ -178,3 +178,15 @@ def day_filter(days: list[tuple]) -> Column:
             day_cond = day_cond | F.col("day").isNull()
         out = out | (cond & day_cond)
     return out
+
+
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A table of a few plain columns, to be broadcast if it has at most ``rows`` rows.
+
+    Beyond that, the join that uses it shuffles. The table is counted, so it
+    should be checkpointed.
+    """
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored

@@ -38,7 +38,7 @@ from pushlake.sources.tables import (
     with_date_parts,
 )
 from pushlake.plans.rebuild import day_list, on_days, rebuild_touched_reports, replace_periods
-from pushlake.streaming.merge import merge_batch
+from pushlake.streaming.merge import changed_days, merge_batch
 
 LANDED_EVENT_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in HOUR_PARTITIONS]
@@ -143,17 +143,17 @@ def incremental_refresh(
     """Merge newly landed archive hours into the commit table and repair reports.
 
     Rows stored before the job started are never changed. Periods to rebuild
-    come from the whole batch, not only its new keys, so a retried batch whose
-    merge already happened still rebuilds its reports.
+    come from the whole batch and from a journal of removed rows' days, so a
+    retried batch whose merge already happened still rebuilds its reports.
     """
     use_utc(spark)
     owned = f"{state_dir.rstrip('/')}/owned_keys"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = materialize(cleaning.silver_commits(batch))
-        result = merge_batch(new, silver_path, owned_path=owned)
-        touched = new.select(*DAY_PARTITIONS).unionByName(result.removed.select(*DAY_PARTITIONS))
-        rebuild_touched_reports(spark, silver_path, gold_root, touched)
+        journal = f"{state_dir.rstrip('/')}/removed_days/{batch_id}"
+        merge_batch(new, silver_path, owned_path=owned, journal=journal)
+        rebuild_touched_reports(spark, silver_path, gold_root, changed_days(new, journal))
 
     run_until_caught_up(
         read_archive_stream(spark, landed_root, max_files_per_trigger),
@@ -194,8 +194,9 @@ def hourly_commit_volume(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = materialize(cleaning.silver_commits(batch))
-        result = merge_batch(new, silver_path)
-        days = day_list(new.select(*DAY_PARTITIONS).unionByName(result.removed.select(*DAY_PARTITIONS)))
+        journal = f"{base}/removed_days/{batch_id}"
+        merge_batch(new, silver_path, journal=journal)
+        days = day_list(changed_days(new, journal))
         if not days:
             return
         day_rows = on_days(read_silver(spark, silver_path), days)

@@ -62,11 +62,16 @@ def merge_batch(
     batch: DataFrame,
     silver_path: str,
     owned_path: str | None = None,
+    journal: str | None = None,
 ) -> MergeResult:
     """Merge one batch of cleaned, deduplicated commits into the table.
 
     ``owned_path`` holds the keys this job has added; when it is None every
     stored row counts as owned (the table was built by this job alone).
+
+    ``journal`` is a folder for this batch alone. The days of rows about to be
+    removed are written there before the table changes, so that a rerun after a
+    stop, which finds those rows gone, still knows them (``changed_days``).
     """
     spark: SparkSession = batch.sparkSession
     empty = spark.createDataFrame([], SILVER_SCHEMA)
@@ -82,9 +87,10 @@ def merge_batch(
     cond = null_safe_key_match([batch[k] for k in SILVER_KEY], [s["_s_" + k] for k in SILVER_KEY])
     paired = batch.join(s, cond, "left")
     if owned_path is not None and table_exists(spark, owned_path):
-        owned = spark.read.schema(KEY_SCHEMA).parquet(owned_path).select(
-            *[F.col(k).alias("_o_" + k) for k in SILVER_KEY]
-        ).withColumn("_owned", F.lit(True))
+        # A run that stopped after recording its keys records them again.
+        owned = spark.read.schema(KEY_SCHEMA).parquet(owned_path).distinct().select(
+            *[F.col(k).alias("_o_" + k) for k in SILVER_KEY], F.lit(True).alias("_owned")
+        )
         ocond = null_safe_key_match(
             [paired[k] for k in SILVER_KEY], [owned["_o_" + k] for k in SILVER_KEY]
         )
@@ -106,11 +112,14 @@ def merge_batch(
         *[F.col("_s_" + c).alias(c) for c in SILVER_COLUMNS]
     )
     if owned_path is not None:
-        append_table(added.select(*SILVER_KEY), owned_path, [])
+        # A replaced row's key is owned already.
+        append_table(decided.where(F.col("_action") == "add").select(*SILVER_KEY), owned_path, [])
 
     removed_parts = [
         tuple(r) for r in removed.select(*DAY_PARTITIONS).distinct().collect()
     ]
+    if removed_parts and journal is not None:
+        append_table(removed.select(*DAY_PARTITIONS).distinct(), journal, [])
     if removed_parts:
         _drop_rows(spark, stored, removed, removed_parts, silver_path)
     append_table(added, silver_path, DAY_PARTITIONS)
@@ -134,3 +143,11 @@ def _drop_rows(
     cleared = [p for p in parts if p not in left]
     if cleared:
         empty_partitions(spark, silver_path, SILVER_SCHEMA, DAY_PARTITIONS, cleared)
+
+
+def changed_days(batch: DataFrame, journal: str) -> DataFrame:
+    """(year, month, day) of every row a merged batch brought or removed, in any of its runs."""
+    days = batch.select(*DAY_PARTITIONS)
+    if not table_exists(batch.sparkSession, journal):
+        return days
+    return days.unionByName(batch.sparkSession.read.schema(days.schema).parquet(journal))
