@@ -39,8 +39,8 @@ TEMPLATE_PREFIXES = (
     "merge ",
 )
 
-# Lower-cased name and email fragments typical of automation accounts.
-AUTOMATION_FRAGMENTS = ("[bot]", "bot", "action", "ci", "sync", "release", "deploy", "runner")
+# Lower-cased name and email words typical of automation accounts.
+AUTOMATION_FRAGMENTS = ("bot", "action", "ci", "sync", "release", "deploy", "runner")
 
 HOLDOUT_PERCENT = 30
 UNKNOWN = "unknown"
@@ -70,17 +70,18 @@ def author_features(commits: DataFrame) -> DataFrame:
     name_hit = F.lit(False)
     email_hit = F.lit(False)
     for frag in AUTOMATION_FRAGMENTS:
-        name_hit = name_hit | name.contains(frag)
-        email_hit = email_hit | F.split(email, "@")[0].contains(frag)
+        word = rf"(^|[^a-z]){frag}s?([^a-z]|$)"
+        name_hit = name_hit | name.rlike(word)
+        email_hit = email_hit | F.split(email, "@")[0].rlike(word)
     known_name = F.col("author_name") != UNKNOWN
     feats = (
         commits.where(F.col("author_email").isNotNull() & (F.col("author_email") != UNKNOWN))
         .groupBy("author_email")
         .agg(
             F.count(F.lit(1)).alias("commits"),
-            F.count_distinct("commit_message").alias("messages"),
-            F.count_distinct("repo_name").alias("repos"),
-            F.count_distinct("author_name").alias("names"),
+            F.approx_count_distinct("commit_message").alias("messages"),
+            F.approx_count_distinct("repo_name").alias("repos"),
+            F.approx_count_distinct("author_name").alias("names"),
             _share(known_name & ~F.col("author_name").contains(" ")).alias("one_word_name"),
             _share(name.contains("-")).alias("hyphen_name"),
             _share(name_hit).alias("name_fragment"),
@@ -94,7 +95,7 @@ def author_features(commits: DataFrame) -> DataFrame:
     return feats.select(
         "author_email",
         F.log1p("commits").alias("log_commits"),
-        (1.0 - F.col("messages") / F.col("commits")).alias("repetition"),
+        F.greatest(F.lit(0.0), 1.0 - F.col("messages") / F.col("commits")).alias("repetition"),
         F.log1p("repos").alias("log_repos"),
         F.log1p("names").alias("log_names"),
         "one_word_name",

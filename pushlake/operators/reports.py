@@ -358,8 +358,8 @@ def display_order(name: str) -> list[Column]:
             F.col("branch").asc_nulls_last(),
         ],
         "contributor_consistency": [
-            F.col("month").asc(),
-            F.col("year").asc(),
+            F.col("month").asc_nulls_last(),
+            F.col("year").asc_nulls_last(),
             F.col("repo_name").asc_nulls_last(),
             F.col("contributor").asc_nulls_last(),
             F.col("contributor_email").asc_nulls_last(),
@@ -376,6 +376,25 @@ def in_display_order(name: str, report: DataFrame) -> DataFrame:
     return report.orderBy(*display_order(name))
 
 
+def with_positions(name: str, report: DataFrame) -> DataFrame:
+    """A report with ``position``, its rows' place from 1 on in reading order.
+
+    Rows are numbered within a day (or month), after the number of rows before
+    it, so no task sorts the whole report.
+    """
+    period = "date" if name != "contributor_consistency" else "month"
+    counted = report.groupBy(period).agg(F.count("*").alias("_n")).withColumnRenamed(period, "_period")
+    earlier = Window.orderBy(F.asc_nulls_last("_period")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.select("_period", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(period).orderBy(*display_order(name))
+    return (
+        report.withColumn("_place", F.row_number().over(within))
+        .join(offsets, F.col(period).eqNullSafe(F.col("_period")))
+        .withColumn("position", F.col("_before") + F.col("_place"))
+        .drop("_period", "_before", "_place")
+    )
+
+
 # One aggregate that all three reports can be derived from.
 REPORT_COUNT_KEYS = ["repo_name", "ref", "author_name", "author_email", "year", "month", "date"]
 

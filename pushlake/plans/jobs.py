@@ -219,6 +219,42 @@ def refresh_gold(
     return out
 
 
+POSITION_COLUMNS = {
+    "repo_name": "string",
+    "date": "date",
+    "branch": "string",
+    "contributor": "string",
+    "contributor_email": "string",
+    "year": "int",
+    "month": "int",
+}
+
+
+def export_reports(commits: DataFrame, folder: str) -> DataFrame:
+    """Write each report to ``folder/<report>``, its rows from first to last, for readers.
+
+    Returns ``report, position`` and the columns that name a row, null where a
+    report lacks them.
+    """
+    use_utc(commits.sparkSession)
+    makers = {
+        "repo_health": reports.repo_health,
+        "branch_activity": reports.branch_activity,
+        "contributor_consistency": reports.contributor_consistency,
+    }
+    places = []
+    for name, make in makers.items():
+        report = materialize(make(commits))
+        replace_table(reports.in_display_order(name, report), f"{folder}/{name}", [])
+        columns = [
+            (F.col(c) if c in report.columns else F.lit(None)).cast(kind).alias(c)
+            for c, kind in POSITION_COLUMNS.items()
+        ]
+        placed = reports.with_positions(name, report)
+        places.append(placed.select(F.lit(name).alias("report"), F.col("position").cast("long"), *columns))
+    return places[0].unionByName(places[1]).unionByName(places[2])
+
+
 def _collect_counts(report: DataFrame, name: str) -> DataFrame:
     """Partition counts of a materialised report.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushlake.operators import approx, audit, classifier, cleaning, hours, periods, reports
+from pushlake.operators import approx, audit, classifier, cleaning, hours, people, periods, reports
 from pushlake.plans import jobs
 from pushlake.session import use_utc, work_dir
 from pushlake.sources import archive
@@ -264,3 +264,16 @@ def scored_repo_health(spark: SparkSession, root: str) -> DataFrame:
     commits = commit_history(spark, root)
     scores, _ = classifier.automation_author_scores(commits, author_labels(spark, root))
     return reports.repo_health_excluding(commits, scores.where("is_automation"))
+
+
+def push_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return people.push_size_distribution(commit_history(spark, root))
+
+
+def ordered_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The three reports exported in reading order; returns where each of their rows stands.
+
+    Every report is written with all its columns, sorted, to a folder of its own.
+    """
+    commits, folder = commit_history(spark, root), work_dir(spark, "exports")
+    return jobs.export_reports(commits, folder)
