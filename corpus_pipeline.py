@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushlake.llm import bpe, line_dedup, mixing, ngram_join, queries, toxicity
-from pushlake.llm.tables import read_table
 from pushlake.session import work_dir
+from pushlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' ids, sources and tokens."""
     return bpe.encode_documents(
-        docs, queries.vocabulary(queries.WORD_VOCABULARY), keep=("doc_id", "lang", "source")
-    ).drop("decoded")
+        docs, queries.vocabulary(queries.WORD_VOCABULARY), keep=("doc_id", "lang", "source"), decode=False
+    )
 
 
 STAGES = [

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 # Contractions, runs of letters, single digits and runs of anything else but white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -127,8 +127,10 @@ def load(path: str) -> WordBpe:
     return _LOADED[path]
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The `keep` columns of every row of `docs` with `n_tokens`, `token_ids` and `decoded`.
+def encode_documents(
+    docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",), decode: bool = True
+) -> DataFrame:
+    """The `keep` columns of every row of `docs` with `n_tokens`, `token_ids` and, if `decode`, `decoded`.
 
     `token_ids` holds little-endian unsigned 32-bit integers, as training jobs
     map them from disk. `vocabulary` is a path that every executor can read. A
@@ -136,13 +138,16 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = (
     each. `keep` must not name the three added columns.
     """
 
-    @F.pandas_udf("n_tokens long, token_ids binary, decoded string")
+    columns = {"n_tokens": "long", "token_ids": "binary"} | ({"decoded": "string"} if decode else {})
+
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in columns.items()))
     def run(texts: pd.Series) -> pd.DataFrame:
         bpe = load(vocabulary)
         rows = []
         for text in texts:  # lists of ids take much more memory than their bytes
             ids = bpe.encode(text or "")
-            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), bpe.decode(ids)))
-        return pd.DataFrame(rows, columns=["n_tokens", "token_ids", "decoded"])
+            row = len(ids), np.array(ids, dtype="<u4").tobytes()
+            rows.append((*row, bpe.decode(ids)) if decode else row)
+        return pd.DataFrame(rows, columns=list(columns))
 
     return docs.select(*keep, run("text").alias("__encoded")).select(*keep, "__encoded.*")

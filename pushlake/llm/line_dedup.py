@@ -12,8 +12,9 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushlake.llm.components import components
+from pushlake.operators.components import components
 from pushlake.session import materialize
+from pushlake.sources.tables import broadcast_if_small
 
 # Twelve characters from the start of every word, and after every character of
 # scripts written without spaces.
@@ -54,8 +55,10 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
         .where(F.col("other") != F.col("line_hash"))
         .distinct()
     )
-    wanted = pairs.select("line_hash").union(pairs.select("other")).distinct()
-    texts = materialize(lines.join(wanted, "line_hash", "left_semi").dropDuplicates(["line_hash"]))
+    wanted = materialize(pairs.select("line_hash").union(pairs.select("other")).distinct())
+    texts = materialize(
+        lines.join(broadcast_if_small(wanted), "line_hash", "left_semi").dropDuplicates(["line_hash"])
+    )
     compared = (
         pairs.join(texts, "line_hash")
         .join(texts.toDF("other", "other_line"), "other")
