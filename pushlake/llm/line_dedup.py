@@ -14,19 +14,45 @@ from pyspark.sql import functions as F
 
 from pushlake.operators.components import components
 from pushlake.session import materialize
-from pushlake.sources.tables import broadcast_if_small
 
 # Twelve characters from the start of every word, and after every character of
 # scripts written without spaces.
 SIGNATURE_SHINGLES = r"(?:^| |[\u2E80-\uD7FF\uF900-\uFAFF])(?=(.{1,12}))"
+# Bits that mark wanted hashes, 64 to a row: at most 2**20 rows of two numbers are broadcast.
+MARKS = 1 << 26
 
 
 def _comparable(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(r"(?=(.{8}))"), F.lit(1)))
+def _shingles(line: str) -> Column:
+    """Hashes of the distinct runs of 8 characters in the column `line`.
+
+    Four bytes a character make every run a slice at a known place. The outer
+    lambda keeps the encoded line from being made again for each run.
+    """
+    return F.expr(
+        f"""array_distinct(flatten(transform(array(encode({line}, 'UTF-32')), u -> IF(octet_length(u) < 32, array(),
+            transform(sequence(0, octet_length(u) div 4 - 8), i -> xxhash64(substring(u, int(4 * i + 1), 32)))))))"""
+    )
+
+
+def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`lines` without most of those whose `line_hash` is not in `wanted`, before any text is shuffled."""
+    place = F.pmod("line_hash", F.lit(MARKS))
+    marks = (
+        wanted.select(place.alias("place"))
+        .groupBy(F.expr("place div 64").alias("mark_row"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("marks"))
+    )
+    return (
+        lines.withColumn("place", place)
+        .withColumn("mark_row", F.expr("place div 64"))
+        .join(F.broadcast(marks), "mark_row")
+        .where("getbit(marks, int(place % 64)) = 1")
+        .select(*lines.columns)
+    )
 
 
 def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> DataFrame:
@@ -56,16 +82,22 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
         .distinct()
     )
     wanted = materialize(pairs.select("line_hash").union(pairs.select("other")).distinct())
+    # `wanted` has no repeats. A semi join would be moved before the marks and shuffle all lines.
     texts = materialize(
-        lines.join(broadcast_if_small(wanted), "line_hash", "left_semi").dropDuplicates(["line_hash"])
+        _only_marked(lines, wanted)
+        .join(wanted, "line_hash")
+        .dropDuplicates(["line_hash"])
+        .withColumn("n", F.size(_shingles("line")))
     )
+    # Of n + m shingles, sets of that similarity share so many at least; the small
+    # number keeps a whole result from being rounded up.
+    least = F.greatest(F.lit(1), F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("m")) - 1e-6))
     compared = (
         pairs.join(texts, "line_hash")
-        .join(texts.toDF("other", "other_line"), "other")
-        .select("line_hash", "other", _shingles(F.col("line")).alias("a"), _shingles(F.col("other_line")).alias("b"))
-        .withColumn("shared", F.size(F.array_intersect("a", "b")))
-        .where(F.col("shared") > 0)
-        .where(F.col("shared") >= similarity * (F.size("a") + F.size("b") - F.col("shared")))
+        .join(texts.toDF("other", "other_line", "m"), "other")
+        .where(F.least("n", "m") >= least)
+        .where(F.size(F.array_intersect(_shingles("line"), _shingles("other_line"))) >= least)
+        .select("line_hash", "other")
     )
     return components(compared, "line_hash", "other")
 
