@@ -7,19 +7,16 @@ of each connected group of near-equal lines one occurrence stays.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushlake.operators.components import components
 from pushlake.session import materialize
 
-# Twelve characters from the start of every word, and after every character of
-# scripts written without spaces.
-SIGNATURE_SHINGLES = r"(?:^| |[\u2E80-\uD7FF\uF900-\uFAFF])(?=(.{1,12}))"
 # Bits that mark wanted hashes, 64 to a row: at most 2**20 rows of two numbers are broadcast.
 MARKS = 1 << 26
+_SHINGLES = """array_distinct(flatten(transform(array(encode({line}, 'UTF-32')), u -> IF(octet_length(u) < 32, array(),
+    transform(sequence(0, octet_length(u) div 4 - 8), i -> xxhash64(substring(u, int(4 * i + 1), 32)))))))"""
 
 
 def _comparable(line: Column) -> Column:
@@ -32,9 +29,27 @@ def _shingles(line: str) -> Column:
     Four bytes a character make every run a slice at a known place. The outer
     lambda keeps the encoded line from being made again for each run.
     """
+    return F.expr(_SHINGLES.format(line=line))
+
+
+def _bands(line: str, bands: int, rows: int) -> Column:
+    """A hash per band of the column `line`, among nulls.
+
+    The range of shingle hashes is cut into `bands` parts, and a band is the
+    `rows` smallest hashes of its part. Two lines have the same one with about
+    the probability of their Jaccard similarity to the power of `rows`.
+    """
+
+    def part(x: str) -> str:
+        return f"shiftright(shiftright({x}, 32) * {bands}, 32)"
+
+    smallest = f"filter(s, (x, i) -> i < {rows} OR {part('x')} > {part(f'get(s, i - {rows})')})"
     return F.expr(
-        f"""array_distinct(flatten(transform(array(encode({line}, 'UTF-32')), u -> IF(octet_length(u) < 32, array(),
-            transform(sequence(0, octet_length(u) div 4 - 8), i -> xxhash64(substring(u, int(4 * i + 1), 32)))))))"""
+        f"""flatten(transform(transform(array(sort_array({{shingles}})), s -> {smallest}), f -> transform(f, (x, i) ->
+            IF(i = 0 OR {part('x')} > {part('get(f, i - 1)')},
+               xxhash64(filter(slice(f, i + 1, {rows}), y -> {part('y')} = {part('x')})), NULL))))""".format(
+            shingles=_SHINGLES.format(line=line)
+        )
     )
 
 
@@ -57,20 +72,11 @@ def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> DataFrame:
     """`node, component` of the hashes in `lines` (`line_hash, line`) that have a near-equal line."""
-    seeds = random.Random(20)
-    masks = [seeds.getrandbits(63) for _ in range(bands * rows)]
-    hashed = lines.select(
-        "line_hash", F.explode(F.regexp_extract_all("line", F.lit(SIGNATURE_SHINGLES), F.lit(1))).alias("s")
-    ).select("line_hash", F.xxhash64("s").alias("h"))
-    # The shingle nearest to a random mask is a uniformly random member of the set,
-    # the same one for two lines with the probability of their Jaccard similarity.
-    signature = hashed.groupBy("line_hash").agg(
-        *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)]
+    banded = (
+        lines.distinct()
+        .select("line_hash", F.explode(_bands("line", bands, rows)).alias("band"))
+        .where("band IS NOT NULL")
     )
-    keys = [
-        F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)
-    ]
-    banded = signature.select("line_hash", F.explode(F.array(*keys)).alias("band"))
     group = Window.partitionBy("band").orderBy("line_hash")
     pairs = materialize(
         banded.withColumns(
@@ -103,7 +109,7 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
 
 
 def repeated_lines(
-    docs: DataFrame, min_chars: int = 40, bands: int = 5, rows: int = 2, similarity: float = 0.8
+    docs: DataFrame, min_chars: int = 40, bands: int = 10, rows: int = 3, similarity: float = 0.8
 ) -> DataFrame:
     """`doc_key, pos` of every line of `docs` but the first of its group, by document id and position.
 
@@ -135,8 +141,8 @@ def repeated_lines(
 def dedup_lines(
     docs: DataFrame,
     min_chars: int = 40,
-    bands: int = 5,
-    rows: int = 2,
+    bands: int = 10,
+    rows: int = 3,
     similarity: float = 0.8,
     counts: bool = False,
 ) -> DataFrame:

@@ -72,6 +72,23 @@ def test_repeated_and_near_equal_lines_stay_once(spark):
     assert {r.line for r in found.values()} == {"kept"}
 
 
+def _line_shingles(line):
+    return {line[i : i + 8] for i in range(len(line) - 7)}
+
+
+def test_near_lines_are_found_wherever_they_differ(spark):
+    pick = random.Random(4)
+    pairs = [("the minutes of the meeting are kept on page 12", "the minutes of the meeting are kept on page 13")]
+    for i in range(400):
+        line = "".join(pick.choice("abcdefghijklmnopqrstuvwxyz" + " " * (i % 2 * 5)) for _ in range(pick.randint(82, 120)))
+        at = (0, len(line) // 2, len(line) - 1)[i % 3]
+        pairs.append((line, line[:at] + "#" + line[at + 1 :]))
+    assert all(len(_line_shingles(a) & _line_shingles(b)) >= 0.8 * len(_line_shingles(a) | _line_shingles(b)) for a, b in pairs)
+    rows = [(i, line, "a") for i, line in enumerate(line for pair in pairs for line in pair)]
+    left = {r.doc_id for r in line_dedup.dedup_lines(_docs(spark, rows)).where("text != ''").collect()}
+    assert left >= {2 * i for i in range(len(pairs))} and len(left) <= 1.005 * len(pairs)
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(4)
     rows = [(i, " ".join(_words(pick, pick.randint(1, 20))), pick.choice(["a", "a", "a", "b", None])) for i in range(300)]
