@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 DataFrame functions only. A line's signature is the MinHash of its character
-shingles; lines that share a band of the signature are compared exactly, and
-of each connected group of near-equal lines one occurrence stays.
+shingles. All lines that share a band of the signature are compared exactly,
+unless a chain of near-equal lines joins them already, and of each connected
+group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -70,24 +71,54 @@ def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The `line_hash, other` of `pairs` whose lines in `texts` (`line_hash, line, n`) are near-equal."""
+    # Of n + m shingles, sets of that similarity share so many at least; the small
+    # number keeps a whole result from being rounded up.
+    least = F.greatest(F.lit(1), F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("m")) - 1e-6))
+    return materialize(
+        pairs.join(texts, "line_hash")
+        .join(texts.toDF("other", "other_line", "m"), "other")
+        .where(F.least("n", "m") >= least)
+        .where(F.size(F.array_intersect(_shingles("line"), _shingles("other_line"))) >= least)
+        .select("line_hash", "other")
+    )
+
+
+def _apart(banded: DataFrame, near: DataFrame) -> DataFrame:
+    """`line_hash, other` of all lines that share a band in `banded` but no component in `near`."""
+    placed = banded.join(near.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
+        "band", F.coalesce("component", "line_hash").alias("component"), "line_hash"
+    )
+    # Components are paired before their lines, so a large one is never joined with itself.
+    own = placed.select("band", "component").distinct()
+    several = own.join(own.toDF("band", "other_component"), "band").where("component < other_component")
+    return (
+        several.join(placed, ["band", "component"])
+        .join(placed.toDF("band", "other_component", "other"), ["band", "other_component"])
+        .select(F.greatest("line_hash", "other").alias("line_hash"), F.least("line_hash", "other").alias("other"))
+        .distinct()
+    )
+
+
 def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> DataFrame:
     """`node, component` of the hashes in `lines` (`line_hash, line`) that have a near-equal line."""
-    banded = (
+    group = Window.partitionBy("band").orderBy("line_hash")
+    banded = materialize(
         lines.distinct()
         .select("line_hash", F.explode(_bands("line", bands, rows)).alias("band"))
         .where("band IS NOT NULL")
-    )
-    group = Window.partitionBy("band").orderBy("line_hash")
-    pairs = materialize(
-        banded.withColumns(
-            {"lowest": F.first("line_hash").over(group), "previous": F.lag("line_hash").over(group)}
+        .withColumns(
+            {
+                "lowest": F.first("line_hash").over(group),
+                "previous": F.lag("line_hash").over(group),
+                "next": F.lead("line_hash").over(group),
+            }
         )
-        .where(F.col("previous").isNotNull())
-        .select("line_hash", F.explode(F.array("lowest", "previous")).alias("other"))
-        .where(F.col("other") != F.col("line_hash"))
-        .distinct()
+        .where("previous IS NOT NULL OR next IS NOT NULL")
+        .drop("next")
     )
-    wanted = materialize(pairs.select("line_hash").union(pairs.select("other")).distinct())
+    wanted = materialize(banded.select("line_hash").distinct())
     # `wanted` has no repeats. A semi join would be moved before the marks and shuffle all lines.
     texts = materialize(
         _only_marked(lines, wanted)
@@ -95,17 +126,16 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
         .dropDuplicates(["line_hash"])
         .withColumn("n", F.size(_shingles("line")))
     )
-    # Of n + m shingles, sets of that similarity share so many at least; the small
-    # number keeps a whole result from being rounded up.
-    least = F.greatest(F.lit(1), F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("m")) - 1e-6))
-    compared = (
-        pairs.join(texts, "line_hash")
-        .join(texts.toDF("other", "other_line", "m"), "other")
-        .where(F.least("n", "m") >= least)
-        .where(F.size(F.array_intersect(_shingles("line"), _shingles("other_line"))) >= least)
-        .select("line_hash", "other")
+    # Two partners for each line join most groups of near-equal lines. What they leave apart is compared in full.
+    first = materialize(
+        banded.where("previous IS NOT NULL")
+        .select("line_hash", F.explode(F.array("lowest", "previous")).alias("other"))
+        .distinct()
     )
-    return components(compared, "line_hash", "other")
+    near = _near_pairs(first, texts, similarity)
+    rest = _apart(banded.select("line_hash", "band"), components(near, "line_hash", "other"))
+    rest = rest.join(first, ["line_hash", "other"], "left_anti")
+    return components(near.union(_near_pairs(rest, texts, similarity)), "line_hash", "other")
 
 
 def repeated_lines(

@@ -89,6 +89,15 @@ def test_near_lines_are_found_wherever_they_differ(spark):
     assert left >= {2 * i for i in range(len(pairs))} and len(left) <= 1.005 * len(pairs)
 
 
+def test_all_lines_of_a_crowded_band_are_compared(spark):
+    pick = random.Random(6)
+    ends = ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60)) for _ in range(150)]
+    lines = [f"https://example.org/archive/of/all/pages/{end}{last}" for last in "12" for end in ends]
+    hashed = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_hash long, line string")
+    found = {r.node: r.component for r in line_dedup.near_lines(hashed, 40, 1, 0.8).collect()}
+    assert found == {i: i % 150 for i in range(300)}
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(4)
     rows = [(i, " ".join(_words(pick, pick.randint(1, 20))), pick.choice(["a", "a", "a", "b", None])) for i in range(300)]
