@@ -16,6 +16,8 @@ from pushlake.session import materialize
 
 # Bits that mark wanted hashes, 64 to a row: at most 2**20 rows of two numbers are broadcast.
 MARKS = 1 << 26
+# A word, or two characters of scripts written without spaces.
+WORDS = r"[\u2E80-\uD7FF\uF900-\uFAFF]{2}|[\p{L}\p{N}&&[^\u2E80-\uD7FF\uF900-\uFAFF]]+"
 _SHINGLES = """array_distinct(flatten(transform(array(encode({line}, 'UTF-32')), u -> IF(octet_length(u) < 32, array(),
     transform(sequence(0, octet_length(u) div 4 - 8), i -> xxhash64(substring(u, int(4 * i + 1), 32)))))))"""
 
@@ -139,7 +141,12 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
 
 
 def repeated_lines(
-    docs: DataFrame, min_chars: int = 40, bands: int = 10, rows: int = 3, similarity: float = 0.8
+    docs: DataFrame,
+    min_chars: int = 40,
+    bands: int = 10,
+    rows: int = 3,
+    similarity: float = 0.8,
+    min_words: int = 3,
 ) -> DataFrame:
     """`doc_key, pos` of every line of `docs` but the first of its group, by document id and position.
 
@@ -149,12 +156,13 @@ def repeated_lines(
         F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")
     ).select("doc_key", "doc_id", "pos", _comparable(F.col("line")).alias("line"))
     long_enough = F.length("line") >= min_chars
+    compared = long_enough | (F.regexp_count("line", F.lit(WORDS)) >= min_words)
     line_hash = F.xxhash64("line")
     near = near_lines(
         lines.where(long_enough).select(line_hash.alias("line_hash"), "line"), bands, rows, similarity
     )
     places = lines.select(
-        "doc_key", "pos", F.struct("doc_id", "doc_key", "pos").alias("place"), F.when(long_enough, line_hash).alias("node")
+        "doc_key", "pos", F.struct("doc_id", "doc_key", "pos").alias("place"), F.when(compared, line_hash).alias("node")
     )
     grouped = places.where("node IS NOT NULL").join(near, "node", "left").select(
         "place", F.coalesce("component", "node").alias("group")
@@ -175,14 +183,17 @@ def dedup_lines(
     rows: int = 3,
     similarity: float = 0.8,
     counts: bool = False,
+    min_words: int = 3,
 ) -> DataFrame:
     """`docs` with repeated lines taken out of `text`.
 
     Lines count as equal when the Jaccard similarity of their 8-character
     shingles, without outer spaces and case, reaches `similarity`, or when a
     chain of such lines joins them. The occurrence in the smallest document id,
-    then the earliest position, stays. Lines under `min_chars` characters
-    always stay: single words and closing lines repeat by nature.
+    then the earliest position, stays. Lines under `min_chars` characters have
+    too few shingles for that and count as equal only when they are the same.
+    Those of fewer than `min_words` words always stay: single words and closing
+    brackets repeat by nature.
 
     A null text stays null, with no lines. An empty text stays as it is, and a
     text whose lines all repeat becomes empty. Rows that repeat both id and
@@ -190,7 +201,7 @@ def dedup_lines(
     `counts` puts `lines` and `lines_removed` in their place or at the end.
     """
     repeated = (
-        repeated_lines(docs, min_chars, bands, rows, similarity)
+        repeated_lines(docs, min_chars, bands, rows, similarity, min_words)
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list("pos")).alias("__repeated"))
         .withColumnRenamed("doc_key", "__doc_key")
