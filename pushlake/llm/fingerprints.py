@@ -4,6 +4,9 @@ Every window of 32 bytes is ranked by how rare its entropy is in the corpus.
 Windows that are the rarest of their surroundings are the text's features; they
 go into a chain of Bloom filters, a new one after every 160 features. Two texts
 are as alike as the bits their filters share beyond what chance gives.
+
+Short texts have few such windows. They get a second chain, of all their
+windows of 8 bytes, by which they are compared with each other.
 """
 
 from __future__ import annotations
@@ -127,7 +130,10 @@ def _short_features(data: np.ndarray) -> np.ndarray:
 
 
 def fingerprint_texts(texts: list[str | None], ranks: np.ndarray) -> list[str]:
-    """A fingerprint per text: its filters in base64. Equal texts have equal fingerprints."""
+    """A fingerprint per text: its filters in base64, for short texts a dot and the second chain.
+
+    Equal texts have equal fingerprints.
+    """
     out = []
     for members, data, starts in _pieces(texts):
         at = _features(data, starts, ranks)
@@ -137,9 +143,10 @@ def fingerprint_texts(texts: list[str | None], ranks: np.ndarray) -> list[str]:
         for i in range(len(members)):
             own = hashed[bounds[i] : bounds[i + 1]]
             whole = data[starts[i] : starts[i + 1]]
+            chains = [_filters(own)]
             if len(whole) < SHORT_TEXT or not len(own):
-                own = _short_features(whole)
-            out.append(base64.b64encode(_filters(own).tobytes()).decode("ascii"))
+                chains.append(_filters(_short_features(whole)))
+            out.append(".".join(base64.b64encode(c.tobytes()).decode("ascii") for c in chains))
     return out
 
 
@@ -148,7 +155,11 @@ def _likeness(left: str | None, right: str | None) -> float | None:
         return None
     if left == right:
         return 1.0
-    a, b = (np.frombuffer(base64.b64decode(x), dtype=np.uint64).reshape(-1, FILTER_BITS // 64) for x in (left, right))
+    kind = -1 if "." in left and "." in right else 0
+    a, b = (
+        np.frombuffer(base64.b64decode(x.split(".")[kind]), dtype=np.uint64).reshape(-1, FILTER_BITS // 64)
+        for x in (left, right)
+    )
     if len(a) > len(b):
         a, b = b, a
     ones_b = np.bitwise_count(b).sum(axis=1).astype(np.float64)

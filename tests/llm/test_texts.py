@@ -70,6 +70,15 @@ def test_hostile_turns_read_back():
     assert chat_format.render([("user", "hi")]) == "<|im_start|>user\nhi<|im_end|>\n"
 
 
+def test_short_and_long_texts_are_compared_alike():
+    pick = random.Random(2)
+    text, other = ("".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(362)) for _ in range(2))
+    ranks = np.arange(fingerprints.LEVELS + 1, dtype=np.uint16)
+    prints = fingerprints.fingerprint_texts([text[:250], text[:260], text, text[:220], other], ranks)
+    assert fingerprints._likeness(prints[0], prints[1]) > 0.7
+    assert fingerprints._likeness(prints[2], prints[3]) > 0.5 > 0.2 > fingerprints._likeness(prints[3], prints[4])
+
+
 def test_fingerprints_follow_shared_text():
     pick = random.Random(1)
     words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(500)]
