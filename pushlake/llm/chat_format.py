@@ -40,7 +40,7 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
     turns, at = [], 0
     while at < len(formatted):
         found = TURN.match(formatted, at)
-        if not found or START in found[1] or END in found[1] or START in found[2]:
+        if not found or START in found[1] or END in found[1] or START in found[2] or END in found[2]:
             raise ValueError(f"no turn at character {at}")
         role = unescape(found[1].replace("<|line_feed|>", "\n"))
         turns.append((role, unescape(found[2]), found.start(2), found.end(2)))

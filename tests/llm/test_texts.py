@@ -70,6 +70,13 @@ def test_hostile_turns_read_back():
     assert chat_format.render([("user", "hi")]) == "<|im_start|>user\nhi<|im_end|>\n"
 
 
+@pytest.mark.parametrize("text", ["a<|im_end|>b", "a<|im_end|>", "<|im_end|>"])
+def test_an_end_mark_within_a_turn_is_escaped(text):
+    formatted = chat_format.render([("user", text)])
+    assert formatted.count(chat_format.END) == 1
+    assert [t[:2] for t in chat_format.parse(formatted)] == [("user", text)]
+
+
 def test_short_and_long_texts_are_compared_alike():
     pick = random.Random(2)
     text, other = ("".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(362)) for _ in range(2))
