@@ -24,7 +24,8 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-NAME_PART = re.compile(r"[a-z]+")
+# Names like has-sidebar tell what else the page has, not what the element is.
+NAME_PART = re.compile(r"\b(?<!-)(?:has|with|without|no)-[\w-]+|[a-z]+")
 
 # Elements whose text is no text of the page.
 HIDDEN = frozenset("script style title noscript template textarea iframe object svg math xmp select".split())
@@ -45,6 +46,11 @@ BOILERPLATE_NAMES = frozenset(
     "footer form header masthead menu modal nav navbar navigation newsletter notice popup promo recommended related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the ones that also occur on elements around a whole page or article.
+WRAPPER_TAGS = frozenset("form fieldset".split())
+WRAPPER_NAMES = frozenset("banner footer form header masthead menu nav navbar navigation sidebar toolbar widget".split())
+BOILERPLATE = -5.0
+WRAPPER = -4.9  # boilerplate unless an article or the main part begins within
 
 FOLLOWS = 0.4  # smoothness between blocks that follow each other
 SAME_PARENT = 0.8  # and between those with one parent element
@@ -53,15 +59,19 @@ SAME_PARENT = 0.8  # and between those with one parent element
 @dataclass
 class Element:
     tag: str
-    place: float = 0.0  # evidence of the elements around the text: above 0 for content
+    attributes: str = ""
+    around: int = 0  # number of the element around it
     number: int = 0
+    size: int = 0  # characters of text within, without links
+    place: float = 0.0  # evidence for the text within: above 0 for content
 
 
 @dataclass
 class Block:
     parent: int
-    place: float
+    element: int
     paragraph: bool
+    place: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -69,19 +79,31 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _place(tag: str, attributes: str, around: float) -> float:
-    """Evidence for text in an element, given that of the element around it."""
+def _place(tag: str, attributes: str, around: float, most: bool = False) -> float:
+    """Evidence for text in an element, given that of the element around it.
+
+    `most` tells that the element holds most of the page's text. A form or an
+    element with the name of a page part is no boilerplate then.
+    """
+    if around == WRAPPER and tag in CONTENT_TAGS:
+        around = 0.0
     if around < 0 or tag in ("html", "body"):
         return around
     if tag in CONTENT_TAGS:
         return 4.0
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0):
-        return -5.0
+    if tag in WRAPPER_TAGS:
+        if not most:
+            return WRAPPER
+    elif tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0):
+        return BOILERPLATE
     if attributes and ("=" in attributes):
         for value in NAMES.findall(attributes):
             names = set(NAME_PART.findall(value.lower()))
-            if names & BOILERPLATE_NAMES:
-                return -5.0
+            found = names & BOILERPLATE_NAMES
+            if found - WRAPPER_NAMES:
+                return BOILERPLATE
+            if found and not most:
+                return WRAPPER
             if names & CONTENT_NAMES:
                 return max(around, 2.5)
     return around
@@ -89,7 +111,8 @@ def _place(tag: str, attributes: str, around: float) -> float:
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks that hold text, in order."""
-    stack, blocks, at, elements = [Element("")], [], 0, 0
+    elements, blocks, at = [Element("")], [], 0
+    stack = elements[:]
     current: Block | None = None
     link = 0
 
@@ -99,7 +122,7 @@ def blocks_of(page: str) -> list[Block]:
             return
         if current is None:
             top = stack[-1]
-            current = Block(stack[-2].number if len(stack) > 1 else 0, top.place, top.tag in ("p", "pre", "blockquote"))
+            current = Block(stack[-2].number if len(stack) > 1 else 0, top.number, top.tag in ("p", "pre", "blockquote"))
             blocks.append(current)
         current.parts.append(text)
         if link:
@@ -141,9 +164,19 @@ def blocks_of(page: str) -> list[Block]:
         closers = CLOSED_BY.get(stack[-1].tag, ())
         if closers is None or tag in closers:
             stack.pop()
-        elements += 1
-        stack.append(Element(tag, _place(tag, attributes, stack[-1].place), elements))
-    return [b for b in blocks if not all(p.isspace() for p in b.parts)]
+        elements.append(Element(tag, attributes, stack[-1].number, len(elements)))
+        stack.append(elements[-1])
+    blocks = [b for b in blocks if not all(p.isspace() for p in b.parts)]
+    for block in blocks:
+        elements[block.element].size += sum(map(len, block.parts)) - block.linked
+    for element in reversed(elements[1:]):
+        elements[element.around].size += element.size
+    for element in elements[1:]:
+        most = 2 * element.size > elements[0].size
+        element.place = _place(element.tag, element.attributes, elements[element.around].place, most)
+    for block in blocks:
+        block.place = elements[block.element].place
+    return blocks
 
 
 def content_cost(block: Block, length: int) -> float:

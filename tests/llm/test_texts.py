@@ -47,6 +47,15 @@ def test_main_text_leaves_menus_and_comments_out():
     assert [html_text.main_text(p) for p in (None, "", "<", "<script>x", "plain text")] == ["", "", "<", "", "plain text"]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='page has-sidebar'", "div class='page sidebar-left'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_around_the_page_leave_its_article(wrapper, inner):
+    story = "The river rose in the night and by morning it had reached the old mill."
+    page = f"""<body><{wrapper}><nav><a href="/">Home</a></nav><{inner}><p>{story}</p></{inner}>
+    <div class="comments"><article><p>I liked this a lot</p></article></div></{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page) == story
+
+
 def test_min_cut_equals_the_best_of_all_labellings():
     pick = random.Random(5)
     for _ in range(150):
