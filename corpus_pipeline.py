@@ -52,9 +52,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' ids, sources and tokens."""
+    """The documents' ids, sources and tokens, and a digest of the text that the tokens decode to."""
     return bpe.encode_documents(
-        docs, queries.vocabulary(queries.WORD_VOCABULARY), keep=("doc_id", "lang", "source"), decode=False
+        docs, queries.vocabulary(queries.WORD_VOCABULARY), keep=("doc_id", "lang", "source"), digest=True
     )
 
 

@@ -9,6 +9,7 @@ skipped. Texts repeat most of their words, so tasks remember recent ones.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import re
@@ -128,9 +129,12 @@ def load(path: str) -> WordBpe:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",), decode: bool = True
+    docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",), digest: bool = False
 ) -> DataFrame:
-    """The `keep` columns of every row of `docs` with `n_tokens`, `token_ids` and, if `decode`, `decoded`.
+    """The `keep` columns of every row of `docs` with `n_tokens`, `token_ids` and `decoded`, the text they decode to.
+
+    With `digest`, `decoded_sha256` takes the place of `decoded`, so that no
+    more than one decoded text is held at a time.
 
     `token_ids` holds little-endian unsigned 32-bit integers, as training jobs
     map them from disk. `vocabulary` is a path that every executor can read. A
@@ -138,7 +142,7 @@ def encode_documents(
     each. `keep` must not name the three added columns.
     """
 
-    columns = {"n_tokens": "long", "token_ids": "binary"} | ({"decoded": "string"} if decode else {})
+    columns = {"n_tokens": "long", "token_ids": "binary", "decoded_sha256" if digest else "decoded": "string"}
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in columns.items()))
     def run(texts: pd.Series) -> pd.DataFrame:
@@ -146,8 +150,10 @@ def encode_documents(
         rows = []
         for text in texts:  # lists of ids take much more memory than their bytes
             ids = bpe.encode(text or "")
-            row = len(ids), np.array(ids, dtype="<u4").tobytes()
-            rows.append((*row, bpe.decode(ids)) if decode else row)
+            decoded = bpe.decode(ids)
+            if digest:
+                decoded = hashlib.sha256(decoded.encode("utf-8")).hexdigest()
+            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), decoded))
         return pd.DataFrame(rows, columns=list(columns))
 
     return docs.select(*keep, run("text").alias("__encoded")).select(*keep, "__encoded.*")

@@ -1,14 +1,16 @@
 """Corpus jobs on small tables, compared with brute force. All texts are made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pushlake.llm import line_dedup, mixing, ngram_join, topk_search, toxicity
+from pushlake.llm import line_dedup, mixing, ngram_join, queries, topk_search, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, line string, size string"
 
@@ -150,6 +152,14 @@ def test_toxicity_generalises_to_held_out_texts(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0")).score(np.array([1])) < 0.01
 
 
+def test_encoded_documents_have_a_digest_of_their_decoded_text(spark, data_dir):
+    docs = _docs(spark, [(1, "one two three", "a"), (2, None, "a")])
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, docs, str(data_dir)).collect()}
+    library = Tokenizer.from_file(queries.vocabulary(queries.WORD_VOCABULARY))
+    decoded = library.decode(library.encode("one two three", add_special_tokens=False).ids, skip_special_tokens=False)
+    assert found == {1: hashlib.sha256(decoded.encode()).hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
 def test_stages_handle_empty_tables_and_keep_columns(spark, tmp_path, data_dir):
     docs = _docs(spark, _corpus(random.Random(9)))
     for name, stage in corpus_pipeline.STAGES:
