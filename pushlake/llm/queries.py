@@ -13,8 +13,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushlake.llm import bpe, html_text, line_dedup, mixing, ngram_join, token_count, topk_search, toxicity
-from pushlake.sources.tables import read_table
+from pushlake.functions.columns import null_safe_key_match
+from pushlake.llm import (
+    bpe,
+    codebooks,
+    html_text,
+    line_dedup,
+    mixing,
+    ngram_join,
+    quality,
+    token_count,
+    topk_search,
+    toxicity,
+    whitening,
+)
+from pushlake.session import materialize
+from pushlake.sources.tables import broadcast_if_small, read_table
 
 TOXIC_FROM = 0.3
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -103,3 +117,40 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every vector, and how far it lies from the mean."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"), "vec_id", "embedding", offset=100_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def is_held_out_fifth(doc_id: Column) -> Column:
+    """A fixed fifth of all ids, whose quality labels no model learns from. False for null."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score and decision for every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~is_held_out_fifth(F.col("doc_id")))
+    return quality.score_quality(docs, quality.fit(docs, labels), "score").select(
+        "doc_id",
+        is_held_out_fifth(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code, its error, and the error of all vectors with the same label."""
+    coded, learned = codebooks.compress(read_table(spark, root, "embeddings"), "vec_id", "embedding", ["label"])
+    by_label = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    joined = coded.join(broadcast_if_small(by_label), null_safe_key_match([coded["label"]], [by_label["of"]]))
+    return joined.select(
+        "vec_id",
+        F.concat_ws("", F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest(learned)).alias("codebooks_sha256"),
+    )
