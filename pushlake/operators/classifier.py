@@ -7,9 +7,10 @@ email: the shape of its names, how templated and repetitive its messages are,
 and how much it commits. Features are one aggregation per email; training is
 Spark ML logistic regression, so both scale with the number of authors.
 
-A fixed 30% of labelled emails, chosen by a hash of the email, is held out:
-the model never trains on it, and the area under the ROC curve on it is the
-quality measure.
+To measure its quality, 30% of the labelled emails at a time are held out until
+each has been scored by a model that never saw its label. The measure is the
+area under the ROC curve over these scores, an email weighing as much as it has
+commits.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushlake.functions.columns import is_automation
 from pushlake.session import materialize
 
 # Lower-cased message openings typical of generated commits.
@@ -79,6 +81,7 @@ def author_features(commits: DataFrame) -> DataFrame:
         .groupBy("author_email")
         .agg(
             F.count(F.lit(1)).alias("commits"),
+            F.count_if(~is_automation()).alias("kept_commits"),
             F.approx_count_distinct("commit_message").alias("messages"),
             F.approx_count_distinct("repo_name").alias("repos"),
             F.approx_count_distinct("author_name").alias("names"),
@@ -94,6 +97,8 @@ def author_features(commits: DataFrame) -> DataFrame:
     )
     return feats.select(
         "author_email",
+        "commits",
+        "kept_commits",
         F.log1p("commits").alias("log_commits"),
         F.greatest(F.lit(0.0), 1.0 - F.col("messages") / F.col("commits")).alias("repetition"),
         F.log1p("repos").alias("log_repos"),
@@ -125,43 +130,60 @@ FEATURES = (
 )
 
 
-def is_held_out(email: Column, percent: int = HOLDOUT_PERCENT) -> Column:
-    """Deterministic split of labelled emails by a hash of the email."""
-    return F.pmod(F.xxhash64(email), F.lit(100)) < percent
+def hold_out_rounds(percent: int = HOLDOUT_PERCENT) -> list[Column]:
+    """Filters that each hold out `percent` of the emails, by a hash; together they cover all."""
+    place = F.pmod(F.xxhash64("author_email"), F.lit(100))
+    return [F.pmod(place - start, F.lit(100)) < percent for start in range(0, 100, percent)]
 
 
 @dataclass
 class AuthorModel:
+    """The model learned from all labels, and how well such models score emails they never saw."""
+
     model: PipelineModel
     holdout_auc: float | None
     train_rows: int
     holdout_rows: int
 
 
-def train(features: DataFrame, labels: DataFrame, reg: float = 0.05) -> AuthorModel:
-    """Fit on the labelled emails outside the held-out share; measure AUC on it."""
-    labelled = features.join(latest_labels(labels), "author_email")
-    labelled = labelled.withColumn("_holdout", is_held_out(F.col("author_email")))
-    fit_rows = labelled.where(~F.col("_holdout"))
-    test_rows = labelled.where(F.col("_holdout"))
-    pipeline = Pipeline(
+def _fit(rows: DataFrame, reg: float) -> PipelineModel:
+    return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(
-                featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0
-            ),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
         ]
-    )
-    model = pipeline.fit(fit_rows)
-    n_test = test_rows.count()
-    auc = None
-    if n_test and test_rows.select(F.countDistinct("label")).first()[0] == 2:
-        scored = model.transform(test_rows)
+    ).fit(rows)
+
+
+def held_out_scores(labelled: DataFrame, reg: float = 0.05) -> DataFrame:
+    """`author_email, label, commits, p_automation`, each from a model fitted without that email's label."""
+    scored = None
+    for held_out in hold_out_rounds():
+        found = _fit(labelled.where(~held_out), reg).transform(labelled.where(held_out))
+        found = found.select("author_email", "label", "commits", vector_to_array("probability")[1].alias("p_automation"))
+        # The last round overlaps the first ones; an email keeps its first score.
+        fresh = found if scored is None else found.join(scored, "author_email", "left_anti")
+        scored = materialize(fresh if scored is None else scored.unionByName(fresh))
+    return scored
+
+
+def train(features: DataFrame, labels: DataFrame, reg: float = 0.05) -> AuthorModel:
+    """Fit on all labelled emails with commits, and measure such models on held-out ones.
+
+    Emails labelled human though the substring rules remove all their commits
+    are doubtful and don't count in the measure. It is null if one of the labels
+    does not occur.
+    """
+    labelled = materialize(features.join(latest_labels(labels), "author_email"))
+    trusted = labelled.where("label = 1 OR kept_commits > 0").select("author_email")
+    scores, auc = held_out_scores(labelled, reg).join(trusted, "author_email", "left_semi"), None
+    kinds = {r[0]: r[1] for r in scores.groupBy("label").count().collect()}
+    if len(kinds) == 2:
         auc = BinaryClassificationEvaluator(
-            labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
-        ).evaluate(scored)
-    return AuthorModel(model, auc, fit_rows.count(), n_test)
+            labelCol="label", rawPredictionCol="p_automation", weightCol="commits", numBins=0
+        ).evaluate(scores)
+    return AuthorModel(_fit(labelled, reg), auc, labelled.count(), sum(kinds.values()))
 
 
 def score(model: AuthorModel, features: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -176,7 +198,7 @@ def score(model: AuthorModel, features: DataFrame, threshold: float = 0.5) -> Da
 
 
 def automation_author_scores(commits: DataFrame, labels: DataFrame) -> tuple[DataFrame, AuthorModel]:
-    """Train without the held-out labels, then score every commit author."""
+    """Learn from the labels, then score every commit author."""
     features = materialize(author_features(commits))
     model = train(features, labels)
     return score(model, features), model

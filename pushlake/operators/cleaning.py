@@ -15,6 +15,8 @@ burst of redeliveries never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,14 @@ def filter_pushes(events: DataFrame, event_type: str = PUSH_EVENT) -> DataFrame:
     return events.where(F.col("type") == event_type)
 
 
-def flatten_commits(pushes: DataFrame) -> DataFrame:
+def flatten_commits(pushes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``payload.commits``, with thirteen lifted fields.
 
     A null or empty commit list yields no row; a null element yields a row
-    whose commit fields are null.
+    whose commit fields are null. ``keep`` names record columns to carry along.
     """
     exploded = pushes.withColumn("commit", F.explode("payload.commits"))
-    return exploded.select(*[F.col(src).alias(name) for name, src in FLAT_COLUMNS])
+    return exploded.select(*[F.col(src).alias(name) for name, src in FLAT_COLUMNS], *keep)
 
 
 def drop_incomplete(flat: DataFrame, required: tuple[str, ...] = REQUIRED_FIELDS) -> DataFrame:
@@ -129,11 +131,11 @@ def dedupe_commits(derived: DataFrame) -> DataFrame:
     )
 
 
-def clean_commits(events: DataFrame) -> DataFrame:
+def clean_commits(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every cleaning step up to derive_columns; one row per commit, no dedupe."""
     return (
         events.transform(filter_pushes)
-        .transform(flatten_commits)
+        .transform(flatten_commits, keep)
         .transform(drop_incomplete)
         .transform(fill_defaults)
         .transform(normalize_commits)

@@ -229,15 +229,39 @@ def branch_activity_from_counts(
         "date",
         (F.col("commit_count") * factor).cast("long").alias("commit_count"),
     ).where(F.col("commit_count") >= MIN_BRANCH_COMMITS)
-    w = Window.partitionBy("date").orderBy(
-        F.col("commit_count").asc(),
-        F.col("repo_name").asc_nulls_last(),
-        F.col("branch").asc_nulls_last(),
-    )
-    bucketed = kept.withColumn("percentile", F.ntile(BUCKETS).over(w))
+    bucketed = with_percentile(kept)
     return bucketed.withColumn("activity_flag", activity_flag(F.col("percentile")))
 
 
+def with_percentile(branches: DataFrame) -> DataFrame:
+    """Each branch-day's bucket among its day's, by commits, repository and branch, as ``ntile`` deals them.
+
+    The branches are counted per day and number of commits first; from these
+    few rows follows how many come before each number. Branches are then only
+    sorted among those with as many commits, not with the whole day's.
+    """
+    day = Window.partitionBy("_date")
+    sizes = branches.groupBy(F.col("date").alias("_date"), F.col("commit_count").alias("_count")).agg(
+        F.count("*").alias("_n")
+    )
+    upto = F.sum("_n").over(day.orderBy("_count"))
+    sizes = sizes.withColumns({"_before": upto - F.col("_n"), "_all": F.sum("_n").over(day)})
+    alike = Window.partitionBy("date", "commit_count").orderBy(
+        F.col("repo_name").asc_nulls_last(), F.col("branch").asc_nulls_last()
+    )
+    numbered = branches.withColumn("_place", F.row_number().over(alike)).join(
+        sizes, (F.col("date") == F.col("_date")) & (F.col("commit_count") == F.col("_count"))
+    )
+    # The first buckets hold one row more than the others where the rows don't divide evenly.
+    place = F.col("_before") + F.col("_place") - 1
+    size, larger = F.floor(F.col("_all") / BUCKETS), F.col("_all") % BUCKETS
+    in_larger = larger * (size + 1)
+    bucket = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - in_larger) / F.greatest(size, F.lit(1)))
+    )
+    return numbered.withColumn("percentile", (bucket + 1).cast("int")).select(*branches.columns, "percentile")
+
+
 def _author_day_counts(commits: DataFrame) -> DataFrame:
     """Non-automation rows per (repository, author, email, year, month, date)."""
     return (

@@ -5,8 +5,8 @@ hour's raw lines, check that they landed, merge its commits into the commit
 table (new keys only), then rebuild the report periods the hour touched.
 
 A replay walks archive files in hour order, one merge-and-rebuild step per
-file, recording each finished file in a progress table so that a stopped
-replay resumes after the last finished step.
+file or per run of files, recording the finished files in a progress table so
+that a stopped replay resumes after the last finished step.
 """
 
 from __future__ import annotations
@@ -99,13 +99,18 @@ def replay_hours(
     silver_path: str,
     gold_root: str,
     state_dir: str,
+    files_per_step: int = 1,
+    max_steps: int | None = None,
 ) -> DataFrame:
-    """Process archive files one at a time in hour order, carrying the tables forward.
-
-    Each step merges one file's cleaned commits like the incremental refresh
-    (new keys; rows this replay added may be replaced by a row that sorts
-    first; earlier rows untouched) and rebuilds the periods they touch. The
-    finished file is then recorded, so a rerun skips every finished step.
+    """Process archive files in hour order, carrying the tables forward.
+
+    Each step merges the cleaned commits of the next ``files_per_step`` files
+    like the incremental refresh (new keys; rows this replay added may be
+    replaced by a row that sorts first; earlier rows untouched) and rebuilds the
+    periods they touch. Merging several hours at once gives the same tables as
+    merging them one by one, in fewer steps. A step's files are then recorded,
+    so a rerun skips every finished step, whatever number of files it takes at
+    a time. ``max_steps`` stops early, leaving the rest to the next run.
     """
     use_utc(spark)
     base = state_dir.rstrip("/")
@@ -118,11 +123,14 @@ def replay_hours(
         for r in events.select("source_file").distinct().orderBy("source_file").collect()
         if r[0] not in done
     ]
-    for source_file in pending:
-        batch = events.where(F.col("source_file") == source_file)
+    steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
+    for files in steps[:max_steps]:
+        # The range lets the reader skip other files; some within it may be finished already.
+        batch = events.where(F.col("source_file").between(files[0], files[-1]) & F.col("source_file").isin(files))
         new = materialize(cleaning.silver_commits(batch))
-        journal = f"{base}/removed_days/{source_file.replace('/', '-')}"
+        # A stopped step runs again from its first file, perhaps over more or fewer files.
+        journal = f"{base}/removed_days/{files[0].replace('/', '-')}"
         merge_batch(new, silver_path, owned_path=owned, journal=journal)
         rebuild_touched_reports(spark, silver_path, gold_root, changed_days(new, journal))
-        append_table(spark.createDataFrame([(source_file,)], PROGRESS_SCHEMA), progress, [])
+        append_table(spark.createDataFrame([(file,) for file in files], PROGRESS_SCHEMA), progress, [])
     return read_silver(spark, silver_path)

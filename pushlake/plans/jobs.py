@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pushlake.operators import audit, classifier, cleaning, periods, reports
 from pushlake.schemas import (
@@ -57,28 +56,6 @@ REPORT_TABLES = {
 }
 
 
-# Commits per repository, contributor and day: what the monthly report is rolled up from.
-CONTRIBUTOR_DAYS = "contributor_days"
-CONTRIBUTOR_DAYS_SCHEMA = T.StructType(
-    [
-        T.StructField("repo_name", T.StringType()),
-        T.StructField("author_name", T.StringType()),
-        T.StructField("author_email", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-    ]
-)
-
-
-def contributor_days(counts: DataFrame) -> DataFrame:
-    """The rows of the contributor-day table, from ``reports.report_counts``."""
-    dated = reports.author_days_from_counts(counts.where(F.col("date").isNotNull()))
-    return dated.withColumn("day", F.dayofmonth("date")).select(*[f.name for f in CONTRIBUTOR_DAYS_SCHEMA.fields])
-
-
 def report_path(gold_root: str, name: str) -> str:
     return f"{gold_root.rstrip('/')}/{name}"
 
@@ -204,9 +181,6 @@ def refresh_gold(
     spark = use_utc(commits.sparkSession)
     counts = materialize(reports.report_counts(commits))
     summaries = []
-    days_path = report_path(gold_root, CONTRIBUTOR_DAYS)
-    write_days = replace_table if create or not table_exists(spark, days_path) else replace_partitions
-    write_days(contributor_days(counts), days_path, DAY_PARTITIONS)
     for name in REPORTS:
         path = report_path(gold_root, name)
         make = (not table_exists(spark, path)) if create is None else create
@@ -301,10 +275,11 @@ def write_quarantine(events: DataFrame, path: str) -> DataFrame:
 
 
 def write_author_scores(commits: DataFrame, labels: DataFrame, path: str) -> DataFrame:
-    """Train on labelled authors outside the held-out share, score all, write both.
+    """Learn from labelled authors, score all, and write the scores and their quality.
 
     ``<path>/scores`` holds one row per author email; ``<path>/evaluation``
-    holds the held-out area under the ROC curve and the split sizes.
+    holds the weighted area under the ROC curve over held-out emails, and how
+    many emails were learned from and measured.
     """
     spark = commits.sparkSession
     scores, model = classifier.automation_author_scores(commits, labels)

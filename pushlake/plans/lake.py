@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushlake.operators import approx, audit, classifier, cleaning, hours, people, periods, reports
+from pushlake.operators import approx, audit, classifier, cleaning, freshness, history, hours, people, periods, reports
 from pushlake.plans import jobs
 from pushlake.session import use_utc, work_dir
 from pushlake.sources import archive
@@ -41,6 +41,14 @@ def author_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(use_utc(spark), root, "author_labels")
 
 
+def report_writes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(use_utc(spark), root, "report_writes")
+
+
+def branch_pushes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(use_utc(spark), root, "branch_pushes")
+
+
 # Cleaning steps over the decoded archive records.
 
 
@@ -184,6 +192,21 @@ def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
     return hours.gap_backfill(archive_files(spark, root))
 
 
+# Stored reports and branches over time.
+
+
+def report_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return freshness.report_freshness(archive_events(spark, root), report_writes(spark, root))
+
+
+def restated_health(spark: SparkSession, root: str) -> DataFrame:
+    return freshness.restated_health(archive_events(spark, root), report_writes(spark, root))
+
+
+def branch_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.branch_history(branch_pushes(spark, root))
+
+
 # Approximate report steps.
 
 

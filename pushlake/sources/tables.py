@@ -91,6 +91,11 @@ def append_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> Non
     _writer(df, partition_cols).mode("append").parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or an empty one if nothing has been written to ``path`` yet."""
+    return read_stored(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_cols: Sequence[str], rebalance: bool = True
 ) -> None:

@@ -32,6 +32,7 @@ from pushlake.session import materialize, use_utc
 from pushlake.sources.archive import HOUR_PARTITIONS
 from pushlake.sources.tables import (
     read_silver,
+    read_if_stored,
     read_stored,
     replace_partitions,
     table_exists,
@@ -129,7 +130,7 @@ def stream_silver(
         merge_batch(new, silver_path)
 
     run_until_caught_up(read_archive_stream(spark, landed_root, max_files_per_trigger), on_batch, checkpoint)
-    return read_silver(spark, silver_path)
+    return read_if_stored(spark, silver_path, SILVER_SCHEMA)
 
 
 def incremental_refresh(
@@ -208,11 +209,8 @@ def hourly_commit_volume(
         on_batch,
         f"{base}/checkpoint",
     )
-    if not table_exists(spark, volume_path):
-        return spark.createDataFrame([], VOLUME_SCHEMA).select("window_start", "commits", "pushes", "repos")
-    return read_stored(spark, volume_path, VOLUME_SCHEMA).select(
-        "window_start", "commits", "pushes", "repos"
-    )
+    volume = read_if_stored(spark, volume_path, VOLUME_SCHEMA)
+    return volume.select("window_start", "commits", "pushes", "repos")
 
 
 def _author_day_counts(commits: DataFrame) -> DataFrame:
@@ -272,7 +270,7 @@ def stream_repo_daily_activity(
 
     stream = _author_day_counts(read_commit_stream(spark, source, max_files_per_trigger))
     run_until_caught_up(stream, on_batch, f"{base}/checkpoint", output_mode="update")
-    return _activity_from_author_days(read_stored(spark, counts_path, AUTHOR_DAY_SCHEMA))
+    return _activity_from_author_days(read_if_stored(spark, counts_path, AUTHOR_DAY_SCHEMA))
 
 
 def stream_repo_health(
@@ -303,5 +301,5 @@ def stream_repo_health(
 
     stream = _author_day_counts(read_commit_stream(spark, source, max_files_per_trigger))
     run_until_caught_up(stream, on_batch, f"{base}/checkpoint", output_mode="update")
-    health = read_stored(spark, health_path, REPO_HEALTH_TABLE_SCHEMA)
+    health = read_if_stored(spark, health_path, REPO_HEALTH_TABLE_SCHEMA)
     return health.select(*field_names(REPO_HEALTH_SCHEMA))

@@ -78,8 +78,9 @@ def test_approx_quartiles_are_near_exact_ranks(spark, data_dir, folder):
             assert min(abs(k - target) for k in ranks) <= slack
 
 
-def test_author_scores_cover_every_author(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_author_scores_cover_every_author(spark, data_dir, folder):
+    root = str(data_dir / folder)
     commits = lake.commit_history(spark, root)
     scores, model = classifier.automation_author_scores(commits, lake.author_labels(spark, root))
     rows = scores.collect()
@@ -87,8 +88,8 @@ def test_author_scores_cover_every_author(spark, data_dir):
     assert {r.author_email for r in rows} == emails
     assert all(0.0 <= r.p_automation <= 1.0 for r in rows)
     assert all(r.is_automation == (r.p_automation >= 0.5) for r in rows)
-    assert model.holdout_rows > 0 and model.train_rows > model.holdout_rows
-    assert model.holdout_auc is None or model.holdout_auc >= 0.9
+    assert model.holdout_rows > 0.9 * model.train_rows
+    assert model.holdout_auc >= 0.9
 
 
 def test_labels_keep_the_latest_per_normalised_email(spark):
