@@ -51,7 +51,8 @@ def rolling_contributors(summaries: DataFrame, days: int = WINDOW_DAYS) -> DataF
     own = Window.partitionBy("repo_name").orderBy("date")
     last = F.broadcast(summaries.agg(F.max("date").alias("_last")))
     until = F.least(F.date_sub(F.lead("date").over(own), 1), F.date_add("date", days - 1), "_last")
-    filled = summaries.crossJoin(last).withColumn("_at", F.explode(F.sequence("date", until)))
+    spans = summaries.crossJoin(last).withColumn("_until", until)
+    filled = spans.withColumn("_at", F.explode(F.sequence("date", "_until")))
     own_day = F.col("_at") == F.col("date")
     filled = filled.select(
         "repo_name",

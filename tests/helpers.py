@@ -17,6 +17,8 @@ TABLES = (
     "archive_files",
     "ingest_runs",
     "author_labels",
+    "report_writes",
+    "branch_pushes",
 )
 
 

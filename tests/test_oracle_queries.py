@@ -3,7 +3,7 @@
 import pytest
 from helpers import assert_same, duck
 
-from pushlake.operators import audit_sql, cleaning_sql, hours_sql, reports_sql
+from pushlake.operators import audit_sql, cleaning_sql, freshness_sql, hours_sql, reports_sql, sessions, sessions_sql
 from pushlake.plans import jobs_sql, lake
 from pushlake.sources import archive_sql
 
@@ -56,6 +56,7 @@ MORE_CASES = {
     "freshest_hour": hours_sql.FRESHEST_HOUR_SQL,
     "partition_readiness": hours_sql.PARTITION_READINESS_SQL,
     "gap_backfill": hours_sql.GAP_BACKFILL_SQL,
+    "report_freshness": freshness_sql.REPORT_FRESHNESS_SQL,
 }
 
 
@@ -96,3 +97,12 @@ def test_redelivery_conflicts_match_reference_sql(spark, data_dir, folder):
     df = lake.redelivery_conflicts(spark, str(root))
     n = assert_same(df, duck(root), audit_sql.REDELIVERY_CONFLICTS_SQL)
     assert n > 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_work_sessions_match_reference_sql(spark, data_dir, folder):
+    root = data_dir / folder
+    con = duck(root)
+    con.execute("CREATE VIEW commits AS SELECT * FROM commit_history")
+    df = sessions.work_sessions(lake.commit_history(spark, str(root)))
+    assert assert_same(df, con, sessions_sql.WORK_SESSIONS_SQL) > 0
