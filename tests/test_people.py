@@ -1,6 +1,7 @@
 """Contributor and push reports, audits of repeated rows: expected values worked out by hand."""
 
 import datetime as dt
+import random
 
 from rows import commit_entry, commits_df, event, events_df, sha, stored_commit
 
@@ -60,6 +61,34 @@ def test_people_are_joined_by_email_and_by_name_within_a_repository(spark):
     }
 
 
+def test_consistency_counts_a_person_with_two_emails_once(spark):
+    rows = [stored_commit(author="Ann Lee", email="ann@x.example", day=_day(7, d), key=f"x{d}") for d in range(1, 6)]
+    rows += [stored_commit(author="Ann Lee", email="ann@y.example", day=_day(7, d), key=f"y{d}") for d in range(5, 9)]
+    rows += [stored_commit(author="Bo Moe", day=_day(7, 1), key="b"), stored_commit(author="a bot", key="c")]
+    found = {r.person_name: tuple(r)[5:] for r in people.identity_consistency(commits_df(spark, rows)).collect()}
+    assert found == {"Ann Lee": (2, 8, "moderate"), "Bo Moe": (1, 1, "low")}
+
+
+def test_bus_factor_equals_adding_people_up_one_by_one(spark):
+    pick = random.Random(3)
+    rows, made = [], {}
+    for repo in ("org/a", "org/b", "org/c", "org/d"):
+        made[repo] = [pick.choice([1, 1, 2, 3, 6]) for _ in range(pick.randint(1, 9))]
+        for person, count in enumerate(made[repo]):
+            rows += [stored_commit(repo=repo, author=f"P {repo} {person}", key=f"{repo}{person}-{i}") for i in range(count)]
+    made["org/half"] = [2, 2]
+    rows += [stored_commit(repo="org/half", author=f"Half {p}", key=f"half{p}-{i}") for p in (1, 2) for i in (1, 2)]
+    expected = {}
+    for repo, counts in made.items():
+        counts.sort(reverse=True)
+        factor = next(n for n in range(1, len(counts) + 1) if 2 * sum(counts[:n]) > sum(counts))
+        expected[repo] = len(counts), sum(counts), factor, counts[0] / sum(counts)
+    # A commit pushed to two branches counts once.
+    again = [(99, *row[1:]) for row in rows[:7]]
+    found = people.bus_factor(commits_df(spark, rows + again)).collect()
+    assert {r.repo_name: tuple(r)[1:] for r in found} == expected
+
+
 def test_redelivered_events_and_conflicts(spark):
     first, later = "bronze/2025/07/10/12/data.json.gz", "bronze/2025/07/10/15/data.json.gz"
     rows = [
