@@ -11,6 +11,7 @@ surrounds it. If an overlap has no such boundary, it is widened.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from pushlake.llm.bpe import byte_characters
 
 # How byte-level vocabularies of this kind split a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space, of which the tokenizer's pattern can't match very long runs.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CHUNK = 60_000
 OVERLAP = 500
 
@@ -47,6 +50,20 @@ class TokenCounter:
         self.chunk, self.overlap = chunk, overlap
 
     def encode(self, text: str) -> list[int]:
+        """The text's tokens.
+
+        A long run of white space is one piece, without its last character if
+        more text follows, which then belongs to the next piece or is its own.
+        """
+        out, at = [], 0
+        for run in BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            out += self._encode_part(text[at : run.start()])
+            out += self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return out + self._encode_part(text[at:])
+
+    def _encode_part(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)
