@@ -46,7 +46,9 @@ BOILERPLATE_NAMES = frozenset(
     "footer form header masthead menu modal nav navbar navigation newsletter notice popup promo recommended related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Of these, the ones that also occur on elements around a whole page or article.
+# Of these, the ones whose text is not the page's own, however much there is of it.
+OTHERS_NAMES = frozenset("comment comments replies reply".split())
+# And the ones that also occur on elements around a whole page or article.
 WRAPPER_TAGS = frozenset("form fieldset".split())
 WRAPPER_NAMES = frozenset("banner footer form header masthead menu nav navbar navigation sidebar toolbar widget".split())
 BOILERPLATE = -5.0
@@ -83,7 +85,8 @@ def _place(tag: str, attributes: str, around: float, most: bool = False) -> floa
     """Evidence for text in an element, given that of the element around it.
 
     `most` tells that the element holds most of the page's text. A form or an
-    element with the name of a page part is no boilerplate then.
+    element with the name of a page part is no boilerplate then, unless it has
+    readers' comments.
     """
     if around == WRAPPER and tag in CONTENT_TAGS:
         around = 0.0
@@ -100,7 +103,7 @@ def _place(tag: str, attributes: str, around: float, most: bool = False) -> floa
         for value in NAMES.findall(attributes):
             names = set(NAME_PART.findall(value.lower()))
             found = names & BOILERPLATE_NAMES
-            if found - WRAPPER_NAMES:
+            if found & OTHERS_NAMES or (found - WRAPPER_NAMES and not most):
                 return BOILERPLATE
             if found and not most:
                 return WRAPPER
@@ -151,10 +154,9 @@ def blocks_of(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 add(" ")
-            if tag == "span" or not attributes or closing or _place(tag, attributes, 0.0) >= 0:
-                continue
+            continue
         current = None
-        if tag in EMPTY or tag in INLINE:
+        if tag in EMPTY:
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
