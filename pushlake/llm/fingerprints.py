@@ -1,17 +1,16 @@
 """Fingerprints of texts that stay alike when parts of a text change.
 
-Every window of 32 bytes is ranked by how rare its entropy is in the corpus.
+Every window of 12 bytes is ranked by how rare its entropy is in the corpus.
 Windows that are the rarest of their surroundings are the text's features; they
 go into a chain of Bloom filters, a new one after every 160 features. Two texts
-are as alike as the bits their filters share beyond what chance gives.
-
-Short texts have few such windows. They get a second chain, of all their
-windows of 8 bytes, by which they are compared with each other.
+are as alike as the bits their filters share beyond what chance gives. A text
+without such a window, being shorter or all alike, has itself as its feature.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,16 +20,14 @@ from pyspark.sql import functions as F
 
 from pushlake.llm.shingles import mix
 
-WINDOW = 32
-REACH = 16
+WINDOW = 12
+REACH = 8
 LEVELS = 1000
 # Windows below this entropy are runs of few characters, which unrelated texts share.
 LEAST_LEVEL = 400
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 HASHES = 5
-SHORT_TEXT = 256
-SHORT_WINDOW = 8
 PIECE = 1 << 18
 NO_RANK = np.uint16(65535)
 
@@ -122,18 +119,8 @@ def _filters(features: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1)
 
 
-def _short_features(data: np.ndarray) -> np.ndarray:
-    """All windows of a few bytes, in texts too short to choose from; or the whole text."""
-    width = min(SHORT_WINDOW, len(data)) or 1
-    windows = np.lib.stride_tricks.sliding_window_view(data if len(data) else np.zeros(1, np.uint8), width)
-    return mix(((windows.astype(np.uint64) + np.uint64(1)) * _FACTORS[:width]).sum(axis=1, dtype=np.uint64) + np.uint64(width))
-
-
 def fingerprint_texts(texts: list[str | None], ranks: np.ndarray) -> list[str]:
-    """A fingerprint per text: its filters in base64, for short texts a dot and the second chain.
-
-    Equal texts have equal fingerprints.
-    """
+    """A fingerprint per text: its filters in base64. Equal texts have equal fingerprints."""
     out = []
     for members, data, starts in _pieces(texts):
         at = _features(data, starts, ranks)
@@ -142,26 +129,15 @@ def fingerprint_texts(texts: list[str | None], ranks: np.ndarray) -> list[str]:
         bounds = np.searchsorted(at, starts)
         for i in range(len(members)):
             own = hashed[bounds[i] : bounds[i + 1]]
-            whole = data[starts[i] : starts[i + 1]]
-            chains = [_filters(own)]
-            if len(whole) < SHORT_TEXT or not len(own):
-                chains.append(_filters(_short_features(whole)))
-            out.append(".".join(base64.b64encode(c.tobytes()).decode("ascii") for c in chains))
+            if not len(own):
+                whole = hashlib.blake2b(data[starts[i] : starts[i + 1]].tobytes(), digest_size=8).digest()
+                own = np.frombuffer(whole, dtype=np.uint64)
+            out.append(base64.b64encode(_filters(own).tobytes()).decode("ascii"))
     return out
 
 
-def _likeness(left: str | None, right: str | None) -> float | None:
-    if left is None or right is None:
-        return None
-    if left == right:
-        return 1.0
-    kind = -1 if "." in left and "." in right else 0
-    a, b = (
-        np.frombuffer(base64.b64decode(x.split(".")[kind]), dtype=np.uint64).reshape(-1, FILTER_BITS // 64)
-        for x in (left, right)
-    )
-    if len(a) > len(b):
-        a, b = b, a
+def _found_in(a: np.ndarray, b: np.ndarray) -> float:
+    """How much of each filter of one chain its best match in another has, beyond chance."""
     ones_b = np.bitwise_count(b).sum(axis=1).astype(np.float64)
     best = []
     for row in a:
@@ -172,6 +148,18 @@ def _likeness(left: str | None, right: str | None) -> float | None:
     return float(np.clip(sum(o * s for o, s in best) / max(sum(o for o, _ in best), 1), 0, 1))
 
 
+def _likeness(left: str | None, right: str | None) -> float | None:
+    """The shorter chain is looked for in the longer one; equally long ones in each other."""
+    if left is None or right is None:
+        return None
+    if left == right:
+        return 1.0
+    a, b = (np.frombuffer(base64.b64decode(x), dtype=np.uint64).reshape(-1, FILTER_BITS // 64) for x in (left, right))
+    if len(a) == len(b):
+        return (_found_in(a, b) + _found_in(b, a)) / 2
+    return _found_in(a, b) if len(a) < len(b) else _found_in(b, a)
+
+
 def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """The fingerprint of a text column. Null counts as an empty text; equal texts have equal ones."""
 
