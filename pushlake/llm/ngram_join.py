@@ -318,6 +318,8 @@ def ngram_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             "size",
             "tokens",
         )
+        # Otherwise all blocks of a neighbourhood would stay where the join by `area` put them.
+        .repartition("area", "low", "high")
         .groupBy("area", "low", "high")
         .applyInPandas(_search(percent), "a long, b long")
     )
