@@ -38,6 +38,14 @@ def test_token_counts_equal_the_tokenizers_library(chunk, overlap):
     assert own.count(None) == 0
 
 
+def test_very_long_white_space_is_counted_like_the_tokenizers_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.BYTE_VOCABULARY)
+    own, library = TokenCounter(path), Tokenizer.from_file(path)
+    mixed = "x" + " " * 20_000 + "y" + "\n" * 20_000 + "\u3000 7" + "\r" * 10_000 + "'s" + " " * 10_000 + "<|endoftext|>" + "\t" * 12_000
+    for text in (" " * 1_000_000, "\n" * 1_000_000, "a b" + "\t \n" * 120_000 + "c", mixed, mixed + "end"):
+        assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_main_text_leaves_menus_and_comments_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav>
     <div class="ad">Buy a very good thing now</div><article><h1>Title</h1><p>One &amp;
@@ -56,6 +64,19 @@ def test_wrappers_around_the_page_leave_its_article(wrapper, inner):
     assert html_text.main_text(page) == story
 
 
+@pytest.mark.parametrize("name", ["social-science", "notice-board"])
+def test_a_class_name_alone_does_not_condemn_the_article(name):
+    story = "The river rose in the night and by morning it had reached the old mill."
+    page = f"""<body><div class="menu">Start here</div><div class="{name}"><p>{story}</p></div>
+    <div class="comments"><p>I liked this a lot</p></div></body>"""
+    assert html_text.main_text(page) == story
+
+
+def test_inline_elements_never_divide_a_paragraph():
+    page = '<body><p>See the <a class="menu-link">menu</a> for more, <b class="ad">now</b> and later.</p></body>'
+    assert html_text.main_text(page) == "See the menu for more, now and later."
+
+
 def test_min_cut_equals_the_best_of_all_labellings():
     pick = random.Random(5)
     for _ in range(150):
@@ -95,6 +116,17 @@ def test_short_and_long_texts_are_compared_alike():
     assert fingerprints._likeness(prints[2], prints[3]) > 0.5 > 0.2 > fingerprints._likeness(prints[3], prints[4])
 
 
+def test_likeness_is_the_same_both_ways():
+    pick = random.Random(9)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(pick.choice(words) for _ in range(pick.choice([5, 30, 300, 3000]))) for _ in range(12)]
+    texts += [text[: len(text) // 2] + texts[i][: len(text) // 2] for i, text in enumerate(texts[1:])]
+    prints = fingerprints.fingerprint_texts(texts, np.arange(fingerprints.LEVELS + 1, dtype=np.uint16))
+    for a in prints:
+        for b in prints:
+            assert fingerprints._likeness(a, b) == fingerprints._likeness(b, a)
+
+
 def test_fingerprints_follow_shared_text():
     pick = random.Random(1)
     words = ["".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(500)]
