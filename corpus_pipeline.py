@@ -67,11 +67,21 @@ STAGES = [
 ]
 
 
+# How many rows Spark hands to a Python worker at a time. Its usual 10,000 whole
+# documents, held by the executor and by each of its workers, take much memory.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table `documents` of the folder."""
     docs, folder = read_table(spark, sf_dir, "documents"), work_dir(spark, "corpus")
-    for i, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{i}.parquet"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        for i, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{i}.parquet"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     return docs
