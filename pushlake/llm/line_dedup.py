@@ -88,7 +88,11 @@ def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 
 def _apart(banded: DataFrame, near: DataFrame) -> DataFrame:
-    """`line_hash, other` of all lines that share a band in `banded` but no component in `near`."""
+    """`line_hash, other` of all lines that share two bands in `banded` but no component in `near`.
+
+    Near-equal lines share half of their bands or more, all but one in thirty
+    at least two. Others that share a common phrase mostly have one in common.
+    """
     placed = banded.join(near.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
         "band", F.coalesce("component", "line_hash").alias("component"), "line_hash"
     )
@@ -98,8 +102,10 @@ def _apart(banded: DataFrame, near: DataFrame) -> DataFrame:
     return (
         several.join(placed, ["band", "component"])
         .join(placed.toDF("band", "other_component", "other"), ["band", "other_component"])
-        .select(F.greatest("line_hash", "other").alias("line_hash"), F.least("line_hash", "other").alias("other"))
-        .distinct()
+        .groupBy(F.greatest("line_hash", "other").alias("line_hash"), F.least("line_hash", "other").alias("other"))
+        .agg(F.count_distinct("band").alias("shared"))
+        .where("shared > 1")
+        .drop("shared")
     )
 
 
@@ -107,8 +113,10 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
     """`node, component` of the hashes in `lines` (`line_hash, line`) that have a near-equal line."""
     group = Window.partitionBy("band").orderBy("line_hash")
     banded = materialize(
-        lines.distinct()
-        .select("line_hash", F.explode(_bands("line", bands, rows)).alias("band"))
+        lines.select("line_hash", _bands("line", bands, rows).alias("bands"))
+        .distinct()
+        # An inner explode would first filter by the bands, making them twice.
+        .select("line_hash", F.explode_outer("bands").alias("band"))
         .where("band IS NOT NULL")
         .withColumns(
             {
@@ -143,7 +151,7 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
 def repeated_lines(
     docs: DataFrame,
     min_chars: int = 40,
-    bands: int = 10,
+    bands: int = 8,
     rows: int = 3,
     similarity: float = 0.8,
     min_words: int = 3,
@@ -155,12 +163,11 @@ def repeated_lines(
     lines = docs.select(
         F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")
     ).select("doc_key", "doc_id", "pos", _comparable(F.col("line")).alias("line"))
-    long_enough = F.length("line") >= min_chars
-    compared = long_enough | (F.regexp_count("line", F.lit(WORDS)) >= min_words)
+    compared = (F.length("line") >= min_chars) | (F.regexp_count("line", F.lit(WORDS)) >= min_words)
     line_hash = F.xxhash64("line")
-    near = near_lines(
-        lines.where(long_enough).select(line_hash.alias("line_hash"), "line"), bands, rows, similarity
-    )
+    # Enough for a whole signature. A shorter line that changes in more than its ends is no near-equal any more.
+    long_enough = compared & (F.length("line") >= bands * rows + 7)
+    near = near_lines(lines.where(long_enough).select(line_hash.alias("line_hash"), "line"), bands, rows, similarity)
     places = lines.select(
         "doc_key", "pos", F.struct("doc_id", "doc_key", "pos").alias("place"), F.when(compared, line_hash).alias("node")
     )
@@ -179,7 +186,7 @@ def repeated_lines(
 def dedup_lines(
     docs: DataFrame,
     min_chars: int = 40,
-    bands: int = 10,
+    bands: int = 8,
     rows: int = 3,
     similarity: float = 0.8,
     counts: bool = False,
@@ -190,10 +197,10 @@ def dedup_lines(
     Lines count as equal when the Jaccard similarity of their 8-character
     shingles, without outer spaces and case, reaches `similarity`, or when a
     chain of such lines joins them. The occurrence in the smallest document id,
-    then the earliest position, stays. Lines under `min_chars` characters have
-    too few shingles for that and count as equal only when they are the same.
-    Those of fewer than `min_words` words always stay: single words and closing
-    brackets repeat by nature.
+    then the earliest position, stays. Lines with fewer than `bands` times `rows`
+    shingles (24 by default, from 31 characters on) count as equal only when they
+    are the same. Those of fewer than `min_words` words always stay, unless they
+    have `min_chars` characters: single words and closing brackets repeat by nature.
 
     A null text stays null, with no lines. An empty text stays as it is, and a
     text whose lines all repeat becomes empty. Rows that repeat both id and

@@ -77,8 +77,9 @@ def test_repeated_and_near_equal_lines_stay_once(spark):
 def test_short_sentences_that_repeat_stay_once(spark):
     text = "Released under the MIT License.\n今天天气很好。\n}\nThank you\nNote"
     rows = [(1, text, "a"), (2, text, "a"), (3, "Released under the MIT Licence.", "a")]
+    rows += [(4, "the minutes are kept on page 12", "a"), (5, "the minutes are kept on page 13", "a")]
     found = {r.doc_id: r.text for r in line_dedup.dedup_lines(_docs(spark, rows)).collect()}
-    assert found == {1: text, 2: "}\nThank you\nNote", 3: rows[2][1]}
+    assert found == {1: text, 2: "}\nThank you\nNote", 3: rows[2][1], 4: rows[3][1], 5: ""}
 
 
 def _line_shingles(line):
