@@ -72,7 +72,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         if open_.isEmpty():
             break
         # Whatever a push looks at has looked as far itself, or has arrived.
-        seen = finished[0].unionByName(open_) if len(finished) == 1 else _union(finished).unionByName(open_)
+        seen = _union([*finished, open_])
         further = seen.select(F.col("event_id").alias("at"), F.col("at").alias("_at"), F.col("steps").alias("_steps"), "done")
         ahead = materialize(
             open_.drop("done")

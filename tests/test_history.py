@@ -22,12 +22,15 @@ NOON = dt.datetime(2025, 7, 10, 12)
 
 def _followed(rows):
     """Every push's history, found by going through the earlier pushes of its branch one by one."""
+
+    def same(a, b):
+        return a is not None and a != history.NO_COMMIT and a == b
+
     pushes = sorted({(r[0], *r[2:]) for r in rows})
     out, chains = {}, {}
     branches = defaultdict(list)
     for push_id, repo, ref, before, head in pushes:
         earlier = branches[repo, ref]
-        same = lambda a, b: a is not None and a != history.NO_COMMIT and a == b
         found = [e[0] for e in earlier if same(e[2], before)]
         predecessor = max(found, default=None)
         rewritten = any(same(e[1], head) or (same(e[1], before) and e[3] == predecessor) for e in earlier)

@@ -4,6 +4,7 @@ Executed (adaptive, final) plans are inspected after the query has run.
 """
 
 import datetime as dt
+import re
 
 import pytest
 from rows import commits_df, stored_commit
@@ -37,6 +38,12 @@ def test_reports_read_the_commits_once(spark, data_dir, name):
     assert "ReusedExchange" in plan
 
 
+def test_branches_of_one_day_are_sorted_in_several_tasks(spark, data_dir):
+    plan = final_plan(lake.branch_activity(spark, str(data_dir / "sf0.01")))
+    ranked = [line for line in plan.split("\n") if "Window [row_number()" in line and "_place" in line]
+    assert ranked and all(re.search(r"windowspecdefinition\(date#\d+, commit_count#\d+L,", line) for line in ranked)
+
+
 @pytest.mark.parametrize("name", ["cleaning_audit", "quarantine_rejects", "silver_commits"])
 def test_archive_jobs_read_the_archive_once(spark, data_dir, name):
     plan = final_plan(getattr(lake, name)(spark, str(data_dir / "sf0.01")))
