@@ -14,6 +14,7 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 # Contractions, runs of letters, single digits and runs of anything else but white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -118,16 +119,6 @@ class WordBpe:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-_LOADED: dict[str, WordBpe] = {}
-
-
-def load(path: str) -> WordBpe:
-    """The vocabulary at `path`, read once per Python worker."""
-    if path not in _LOADED:
-        _LOADED[path] = WordBpe(path)
-    return _LOADED[path]
-
-
 def encode_documents(
     docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",), digest: bool = False
 ) -> DataFrame:
@@ -145,15 +136,17 @@ def encode_documents(
     columns = {"n_tokens": "long", "token_ids": "binary", "decoded_sha256" if digest else "decoded": "string"}
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    def run(texts: pd.Series) -> pd.DataFrame:
-        bpe = load(vocabulary)
-        rows = []
-        for text in texts:  # lists of ids take much more memory than their bytes
-            ids = bpe.encode(text or "")
-            decoded = bpe.decode(ids)
-            if digest:
-                decoded = hashlib.sha256(decoded.encode("utf-8")).hexdigest()
-            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), decoded))
-        return pd.DataFrame(rows, columns=list(columns))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # The vocabulary and its known words go with the task; Python workers outlive it.
+        bpe = WordBpe(vocabulary)
+        for texts in batches:
+            rows = []
+            for text in texts:  # lists of ids take much more memory than their bytes
+                ids = bpe.encode(text or "")
+                decoded = bpe.decode(ids)
+                if digest:
+                    decoded = hashlib.sha256(decoded.encode("utf-8")).hexdigest()
+                rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), decoded))
+            yield pd.DataFrame(rows, columns=list(columns))
 
     return docs.select(*keep, run("text").alias("__encoded")).select(*keep, "__encoded.*")
