@@ -2,7 +2,7 @@
 
 Every window of 12 bytes is ranked by how rare its entropy is in the corpus.
 Windows that are the rarest of their surroundings are the text's features; they
-go into a chain of Bloom filters, a new one after every 160 features. Two texts
+go into a chain of Bloom filters, a new one after every 240 features. Two texts
 are as alike as the bits their filters share beyond what chance gives. A text
 without such a window, being shorter or all alike, has itself as its feature.
 """
@@ -26,7 +26,7 @@ LEVELS = 1000
 # Windows below this entropy are runs of few characters, which unrelated texts share.
 LEAST_LEVEL = 400
 FILTER_BITS = 2048
-FEATURES_PER_FILTER = 160
+FEATURES_PER_FILTER = 240
 HASHES = 5
 PIECE = 1 << 18
 NO_RANK = np.uint16(65535)
