@@ -27,7 +27,7 @@ LEVELS = 1000
 LEAST_LEVEL = 400
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 240
-HASHES = 5
+HASHES = 3
 PIECE = 1 << 18
 NO_RANK = np.uint16(65535)
 
