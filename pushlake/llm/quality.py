@@ -10,16 +10,20 @@ labelled ones then says where in the ranking they begin.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TEXTS = 4000
-PAIRS = 40_000
+from pushlake.operators.numbering import number_rows
+from pushlake.session import materialize
+
+# Fewer texts than this many are compared in several pairs each.
+MIN_PAIRS = 40_000
 WINDOW = 100
 # No measurement counts for more than this many standard deviations.
 LIMIT = 3.0
@@ -91,65 +95,98 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.strength(measured) + self.shift, -50, 50)))
 
 
-def fit_pairs(measured: np.ndarray, good: np.ndarray, share_poor: float, pairs: int = PAIRS, penalty: float = 0.001) -> QualityModel:
-    """Learn from measured texts, of which `good` ones are to win against the others.
+def _constant(share_good: float) -> QualityModel:
+    """All texts score alike: the share of good ones."""
+    size, share = len(measure(None)), float(np.clip(share_good, 1e-4, 1 - 1e-4))
+    return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), float(np.log(share / (1 - share))))
+
+
+def _pairs(rows: DataFrame, good: int, poor: int, model: QualityModel) -> DataFrame:
+    """The `difference` of scaled measurements, good less poor, of pairs that every text of `rows` takes part in.
+
+    Texts of the rarer label meet several of the other one. Small tables go
+    round repeatedly, with other partners each time, up to `MIN_PAIRS`.
+    """
+    order = [F.xxhash64("doc_id", "measured")]
+    winners = number_rows(rows.where("good"), order, "place").select((F.col("place") - 1).alias("winner"), F.col("measured").alias("won"))
+    losers = number_rows(rows.where("NOT good"), order, "place").select((F.col("place") - 1).alias("loser"), F.col("measured").alias("lost"))
+    most = max(good, poor)
+    rounds = min(-(-MIN_PAIRS // most), min(good, poor))
+    met = rows.sparkSession.range(rounds * most).select(
+        F.expr(f"id % {most} % {good}").alias("winner"), F.expr(f"(id % {most} + id div {most}) % {poor}").alias("loser")
+    )
+
+    def scaled(column: str, i: int) -> Column:
+        value = (F.col(column)[i] - float(model.mean[i])) / float(model.spread[i])
+        return F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), value))
+
+    difference = F.array(*[scaled("won", i) - scaled("lost", i) for i in range(len(model.mean))])
+    return materialize(met.join(winners, "winner").join(losers, "loser").select(difference.alias("difference")))
+
+
+def _learn_weights(pairs: DataFrame, size: int, penalty: float) -> np.ndarray:
+    """The weights under which the good texts of `pairs` most likely win.
 
-    `share_poor` of the ranking counts as poor. Without texts of both labels all
-    texts score alike: the share of good ones.
+    Each step sums slope and curvature over all pairs, in one row per task.
     """
-    good = np.asarray(good, dtype=bool)
-    size = measured.shape[1] if len(measured) else len(measure(None))
-    if not len(measured) or good.all() or not good.any():
-        share = float(np.clip(1 - share_poor, 1e-4, 1 - 1e-4))
-        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), float(np.log(share / (1 - share))))
-    mean, spread = measured.mean(axis=0), measured.std(axis=0)
-    spread = np.where(spread > 1e-9, spread, 1.0)
-    scaled = np.clip((measured - mean) / spread, -LIMIT, LIMIT)
-    winners, losers = np.flatnonzero(good), np.flatnonzero(~good)
-    chosen = np.random.default_rng(7).integers(0, [[len(winners)], [len(losers)]], (2, pairs))
-    difference = scaled[winners[chosen[0]]] - scaled[losers[chosen[1]]]
     weights = np.zeros(size)
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        gradient = -(difference.T @ lost) / pairs + penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty * np.eye(size)
+
+        def sums(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                if len(batch):
+                    difference = np.stack(batch["difference"].to_numpy())
+                    lost = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
+                    curve = (difference * (lost * (1 - lost))[:, None]).T @ difference
+                    total += np.concatenate([[len(batch)], difference.T @ lost, curve.ravel()])
+            yield pd.DataFrame({"sums": [total]})
+
+        total = np.sum([row.sums for row in pairs.mapInPandas(sums, "sums array<double>").collect()], axis=0)
+        gradient = -total[1 : 1 + size] / total[0] + penalty * weights
+        curve = total[1 + size :].reshape(size, size) / total[0] + penalty * np.eye(size)
         step = np.linalg.solve(curve, gradient)
         # Large first steps would overshoot where the labels separate well.
         weights = weights - step * min(1.0, 2.0 / max(1e-12, float(np.abs(step).max())))
         if np.abs(step).max() < 1e-6:
             break
-    model = QualityModel(mean, spread, weights, 0.0)
-    strength = model.strength(measured)
-    # The sample may hold more poor texts than there are: weigh both labels by their real shares.
-    order = np.argsort(strength, kind="stable")
-    weight = np.where(good, (1 - share_poor) / good.sum(), share_poor / (~good).sum())[order]
-    at = min(int(np.searchsorted(np.cumsum(weight), share_poor)), len(order) - 2) if len(order) > 1 else 0
-    threshold = strength[order[at : at + 2]].mean()
-    model.shift = float(np.log(GOOD_FROM / (1 - GOOD_FROM)) - threshold)
-    return model
+    return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> QualityModel:
-    """Learn from `labels` (`doc_id, quality`) and the texts of `docs`.
+def fit(docs: DataFrame, labels: DataFrame, penalty: float = 0.001) -> QualityModel:
+    """Learn from `labels` (`doc_id, quality`) and the texts of `docs`, all that have a label.
 
-    At most `max_texts` texts are read, half of them poor where there are
-    enough, chosen by a hash of the id. Null labels count for nothing; an id
-    with several labels counts as poor if one says so.
+    Null labels count for nothing; an id with several labels counts as poor if
+    one says so. The scores of as many texts as are poor lie below `GOOD_FROM`.
+    Without texts of both labels all texts score alike.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    share_poor = known.agg(F.avg((~F.col("good")).cast("double"))).first()[0] or 0.0
-    order = F.xxhash64("doc_id")
-    half = [known.where(F.col("good") == good).orderBy(order, "doc_id").limit(max_texts // 2) for good in (True, False)]
-    chosen = F.broadcast(half[0].union(half[1]))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(order, "doc_id", "text").limit(max_texts)
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series([measure(text) for text in texts])
 
-    sample = rows.select(measured("text").alias("measured"), "good").toPandas()
-    matrix = np.array(sample["measured"].tolist(), dtype=float)
-    return fit_pairs(matrix, sample["good"].to_numpy(dtype=bool), share_poor)
+    # Measured before the join, so that no text is shuffled.
+    rows = materialize(docs.select("doc_id", measured("text").alias("measured")).join(known, "doc_id"))
+    size = len(measure(None))
+    columns = [F.col("measured")[i] for i in range(size)]
+    found = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
+    good, poor = found[:2]
+    if not good or not poor:
+        return _constant(0.0 if poor else 1.0)
+    mean, spread = np.array(found[2 : 2 + size]), np.array(found[2 + size :])
+    model = QualityModel(mean, np.where(spread > 1e-9, spread, 1.0), np.zeros(size), 0.0)
+    model.weights = _learn_weights(_pairs(rows, good, poor, model), size, penalty)
+
+    @F.pandas_udf("double")
+    def strength(values: pd.Series) -> pd.Series:
+        return pd.Series(model.strength(np.stack(values.to_numpy())) if len(values) else [], dtype="float64")
+
+    # Many copies of a text have one strength. Their ids spread them over several tasks.
+    ranked = number_rows(rows.select("doc_id", strength("measured").alias("strength")), [F.col("strength"), F.col("doc_id")], "place")
+    threshold = ranked.where(F.col("place").isin(poor, poor + 1)).agg(F.avg("strength")).first()[0]
+    model.shift = float(np.log(GOOD_FROM / (1 - GOOD_FROM)) - threshold)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:

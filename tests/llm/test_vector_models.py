@@ -149,6 +149,16 @@ def test_quality_ranks_unseen_texts(spark):
     assert scores[9000] == scores[9001] == scores[9002] and scores[9003] < quality.GOOD_FROM
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts, more than a driver would be sent.
+    rows = [(i, "plain words of an ordinary text " * (1 + i % 5), 1) for i in range(6000)]
+    rows += [(6000 + i, "plain words of an ordinary text " * (1 + i % 5) + "9" * (i % 7), 0) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(docs, docs)
+    measured = np.array([quality.measure(text) for _, text, _ in rows])
+    assert model.mean == pytest.approx(measured.mean(axis=0)) and model.spread[1] == pytest.approx(measured.std(axis=0)[1])
+
+
 def test_quality_without_both_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for rows, score in (([(1, 1)], 0.9999), ([(1, 0)], 0.0001)):
