@@ -9,6 +9,7 @@ import re
 import pytest
 from rows import commits_df, stored_commit
 
+from pushlake.operators import cleaning, periods
 from pushlake.plans import lake
 from pushlake.plans.rebuild import on_days
 from pushlake.schemas import DAY_PARTITIONS
@@ -71,3 +72,25 @@ def test_no_python_evaluation_in_reports(spark, data_dir):
     for name in ["silver_commits", "repo_health", "branch_activity", "contributor_consistency"]:
         plan = final_plan(getattr(lake, name)(spark, str(data_dir / "sf0.01")))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_new_commits_are_shuffled_once_to_find_those_not_stored(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        new = cleaning.silver_commits(lake.archive_events(spark, root))
+        plan = final_plan(periods.unseen_commits(new, lake.commit_history(spark, root)))
+    finally:
+        spark.conf.set(setting, usual)
+    # Once for the new commits, once for the stored keys.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_unseen_commits_compare_null_keys_as_equal(spark):
+    keys = "event_id long, commit_sha string"
+    new = spark.createDataFrame([(None, "a"), (None, "b"), (1, None), (2, None), (None, None), (3, "c"), (4, "c")], keys)
+    stored = spark.createDataFrame([(None, "a"), (1, None), (None, None), (3, "c"), (3, "c")], keys)
+    found = {tuple(r) for r in periods.unseen_commits(new, stored).collect()}
+    assert found == {(None, "b"), (2, None), (4, "c")}
