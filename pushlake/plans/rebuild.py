@@ -51,8 +51,8 @@ DAY_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/([^/]+)$")
 
 
 def day_list(rows: DataFrame) -> list[tuple]:
-    """Distinct non-null (year, month, day) of some rows; one row per calendar day."""
-    days = rows.where(F.col("year").isNotNull()).select(*DAY_PARTITIONS).distinct()
+    """Distinct (year, month, day) of some rows, without nulls; one row per calendar day."""
+    days = rows.select(*DAY_PARTITIONS).na.drop().distinct()
     return [tuple(r) for r in days.collect()]
 
 

@@ -11,7 +11,7 @@ from rows import commits_df, stored_commit
 
 from pushlake.operators import cleaning, periods
 from pushlake.plans import lake
-from pushlake.plans.rebuild import on_days
+from pushlake.plans.rebuild import day_list, on_days
 from pushlake.schemas import DAY_PARTITIONS
 from pushlake.session import work_dir
 from pushlake.sources import tables
@@ -94,3 +94,8 @@ def test_unseen_commits_compare_null_keys_as_equal(spark):
     stored = spark.createDataFrame([(None, "a"), (1, None), (None, None), (3, "c"), (3, "c")], keys)
     found = {tuple(r) for r in periods.unseen_commits(new, stored).collect()}
     assert found == {(None, "b"), (2, None), (4, "c")}
+
+
+def test_rows_without_a_whole_day_touch_no_report(spark):
+    rows = spark.createDataFrame([(2025, 5, 1), (2025, 5, 1), (2025, None, None), (2025, 5, None), (None, 5, 1)], "year int, month int, day int")
+    assert day_list(rows) == [(2025, 5, 1)]
