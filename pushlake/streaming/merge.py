@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushlake.functions.columns import null_safe_key_match
+from pushlake.operators.marks import may_match, with_mark
 from pushlake.operators.periods import narrow_to_key_range
 from pushlake.schemas import DAY_PARTITIONS, SILVER_COLUMNS, SILVER_KEY, SILVER_SCHEMA
 from pushlake.session import materialize
@@ -49,15 +50,6 @@ class MergeResult:
     removed: DataFrame
 
 
-def _stored_candidates(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows sharing a key with the batch, searched within its id range."""
-    keys = batch.select(*[F.col(k).alias("_b_" + k) for k in SILVER_KEY])
-    cond = null_safe_key_match(
-        [stored[k] for k in SILVER_KEY], [keys["_b_" + k] for k in SILVER_KEY]
-    )
-    return narrow_to_key_range(stored, batch).join(keys, cond, "left_semi")
-
-
 def merge_batch(
     batch: DataFrame,
     silver_path: str,
@@ -72,6 +64,9 @@ def merge_batch(
     ``journal`` is a folder for this batch alone. The days of rows about to be
     removed are written there before the table changes, so that a rerun after a
     stop, which finds those rows gone, still knows them (``changed_days``).
+
+    ``batch`` is read several times, so it should be checkpointed. Only its rows
+    that may have a stored partner are compared, and shuffled for it.
     """
     spark: SparkSession = batch.sparkSession
     empty = spark.createDataFrame([], SILVER_SCHEMA)
@@ -82,19 +77,23 @@ def merge_batch(
         return MergeResult(added=read_silver(spark, silver_path), removed=empty)
 
     stored = read_silver(spark, silver_path)
-    found = _stored_candidates(stored, batch)
-    s = found.select(*[F.col(c).alias("_s_" + c) for c in SILVER_COLUMNS])
-    cond = null_safe_key_match([batch[k] for k in SILVER_KEY], [s["_s_" + k] for k in SILVER_KEY])
-    paired = batch.join(s, cond, "left")
+    partners = materialize(may_match(narrow_to_key_range(stored, batch), batch, SILVER_KEY))
+    marked = with_mark(batch, partners, SILVER_KEY)
+    fresh, known = marked.where("NOT _marked").drop("_marked"), marked.where("_marked").drop("_marked")
+    s = partners.select(*[F.col(c).alias("_s_" + c) for c in SILVER_COLUMNS])
+    cond = null_safe_key_match([known[k] for k in SILVER_KEY], [s["_s_" + k] for k in SILVER_KEY])
+    # Sizes estimated from compressed files are far too low; without the hint, large tables are broadcast.
+    paired = known.join(s.hint("merge"), cond, "left")
     if owned_path is not None and table_exists(spark, owned_path):
         # A run that stopped after recording its keys records them again.
-        owned = spark.read.schema(KEY_SCHEMA).parquet(owned_path).distinct().select(
+        recorded = spark.read.schema(KEY_SCHEMA).parquet(owned_path)
+        owned = may_match(recorded, partners, SILVER_KEY).distinct().select(
             *[F.col(k).alias("_o_" + k) for k in SILVER_KEY], F.lit(True).alias("_owned")
         )
         ocond = null_safe_key_match(
             [paired[k] for k in SILVER_KEY], [owned["_o_" + k] for k in SILVER_KEY]
         )
-        paired = paired.join(owned, ocond, "left").withColumn(
+        paired = paired.join(owned.hint("merge"), ocond, "left").withColumn(
             "_owned", F.coalesce("_owned", F.lit(False))
         )
     else:
@@ -107,13 +106,14 @@ def merge_batch(
     ).where(F.col("_action") != "keep")
     decided = materialize(decided)
 
-    added = decided.select(*SILVER_COLUMNS)
+    added = fresh.unionByName(decided.select(*SILVER_COLUMNS))
     removed = decided.where(F.col("_action") == "replace").select(
         *[F.col("_s_" + c).alias(c) for c in SILVER_COLUMNS]
     )
     if owned_path is not None:
         # A replaced row's key is owned already.
-        append_table(decided.where(F.col("_action") == "add").select(*SILVER_KEY), owned_path, [])
+        new_keys = fresh.unionByName(decided.where(F.col("_action") == "add").select(*SILVER_COLUMNS))
+        append_table(new_keys.select(*SILVER_KEY), owned_path, [])
 
     removed_parts = [
         tuple(r) for r in removed.select(*DAY_PARTITIONS).distinct().collect()

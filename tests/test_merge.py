@@ -3,10 +3,10 @@
 import pytest
 from rows import commit_entry, commits_df, event, events_df, stored_commit
 
-from pushlake.operators import cleaning
+from pushlake.operators import cleaning, marks
 from pushlake.plans import jobs
 from pushlake.plans.rebuild import rebuild_touched_reports
-from pushlake.schemas import DAY_PARTITIONS, SILVER_COLUMNS
+from pushlake.schemas import DAY_PARTITIONS, SILVER_COLUMNS, SILVER_KEY
 from pushlake.session import materialize, work_dir
 from pushlake.sources import tables
 from pushlake.streaming import merge
@@ -103,3 +103,23 @@ def test_a_late_event_does_not_widen_the_searched_ids(spark):
         ],
     )
     assert sorted(r["event_id"] for r in narrow_to_key_range(stored, new).collect()) == [3, 1000]
+
+
+def test_only_possible_matches_are_compared(spark, table, monkeypatch):
+    """A batch is never broadcast by an estimate of its size; null keys find their partners."""
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    new = [stored_commit(event_id=i, key=f"k{i}") for i in range(2, 200)]
+    batch = materialize(commits_df(spark, [stored_commit(event_id=None, key="seed"), *new]))
+    merge.merge_batch(batch, f"{table}/commits")
+    monkeypatch.setattr(merge, "materialize", recorded)
+    result = merge.merge_batch(batch, f"{table}/commits")
+    assert result.added.count() == 0 and tables.read_silver(spark, f"{table}/commits").count() == 200
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and all("_mark_row" in line for line in joins)
+    others = commits_df(spark, [stored_commit(event_id=None, key="seed"), stored_commit(event_id=7, key="k7")])
+    assert marks.may_match(batch, others, SILVER_KEY).count() == 2
