@@ -16,6 +16,8 @@ from pushlake.session import materialize
 
 # Bits that mark wanted hashes, 64 to a row: at most 2**20 rows of two numbers are broadcast.
 MARKS = 1 << 26
+# Lines of a crowded band that one task compares with as many others at a time.
+BLOCK = 500
 # A word, or two characters of scripts written without spaces.
 WORDS = r"[\u2E80-\uD7FF\uF900-\uFAFF]{2}|[\p{L}\p{N}&&[^\u2E80-\uD7FF\uF900-\uFAFF]]+"
 _SHINGLES = """array_distinct(flatten(transform(array(encode({line}, 'UTF-32')), u -> IF(octet_length(u) < 32, array(),
@@ -73,11 +75,15 @@ def _only_marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _least_shared(n: str, m: str, similarity: float) -> Column:
+    """How many shingles two lines with `n` and `m` of them share at least, if they are that similar."""
+    # The small number keeps a whole result from being rounded up.
+    return F.greatest(F.lit(1), F.ceil(similarity / (1 + similarity) * (F.col(n) + F.col(m)) - 1e-6))
+
+
 def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The `line_hash, other` of `pairs` whose lines in `texts` (`line_hash, line, n`) are near-equal."""
-    # Of n + m shingles, sets of that similarity share so many at least; the small
-    # number keeps a whole result from being rounded up.
-    least = F.greatest(F.lit(1), F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("m")) - 1e-6))
+    least = _least_shared("n", "m", similarity)
     return materialize(
         pairs.join(texts, "line_hash")
         .join(texts.toDF("other", "other_line", "m"), "other")
@@ -87,25 +93,60 @@ def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     )
 
 
-def _apart(banded: DataFrame, near: DataFrame) -> DataFrame:
-    """`line_hash, other` of all lines that share two bands in `banded` but no component in `near`.
+def _near_apart(banded: DataFrame, near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """`line_hash, other` of all near-equal lines that share two bands in `banded` but no component in `near`.
 
     Near-equal lines share half of their bands or more, all but one in thirty
     at least two. Others that share a common phrase mostly have one in common.
+
+    Each line goes once to every band it shares with another component, and is
+    compared there. Pairs are never written down before they have proved near-equal,
+    so a crowded band takes time, but hardly more disk than its lines.
     """
     placed = banded.join(near.withColumnRenamed("node", "line_hash"), "line_hash", "left").select(
         "band", F.coalesce("component", "line_hash").alias("component"), "line_hash"
     )
-    # Components are paired before their lines, so a large one is never joined with itself.
-    own = placed.select("band", "component").distinct()
-    several = own.join(own.toDF("band", "other_component"), "band").where("component < other_component")
-    return (
-        several.join(placed, ["band", "component"])
-        .join(placed.toDF("band", "other_component", "other"), ["band", "other_component"])
-        .groupBy(F.greatest("line_hash", "other").alias("line_hash"), F.least("line_hash", "other").alias("other"))
-        .agg(F.count_distinct("band").alias("shared"))
-        .where("shared > 1")
-        .drop("shared")
+    mixed = (
+        placed.groupBy("band")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("lines"))
+        .where("low < high")
+        .select("band", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
+    )
+    apart = (
+        placed.join(mixed, "band")
+        .groupBy("line_hash", "component")
+        .agg(F.collect_list("band").alias("bands"), F.collect_list(F.struct("band", "blocks")).alias("places"))
+        .where(F.size("places") > 1)
+        .join(texts, "line_hash")
+    )
+    # A given number of tasks is not reduced for lack of bytes: here, few bytes can mean much work.
+    tasks = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every two blocks of a band's lines meet in a cell of their own.
+    cells = (
+        apart.select("*", F.inline("places"))
+        .withColumn("block", F.pmod("line_hash", "blocks"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"first": F.least("block", "with"), "second": F.greatest("block", "with")})
+        .select("band", "first", "second", "block", "line_hash", "component", "bands", "n", "line")
+        .repartition(tasks, "band", "first", "second")
+        .withColumn("shingles", _shingles("line"))
+        .drop("line")
+    )
+    cell = ["band", "first", "second"]
+    a, b = cells.alias("a"), cells.alias("b")
+    common = F.array_intersect("a.bands", "b.bands")
+    least = _least_shared("a.n", "b.n", similarity)
+    conditions = [
+        *[F.col(f"a.{c}") == F.col(f"b.{c}") for c in cell],
+        F.col("a.component") < F.col("b.component"),
+        (F.col("a.first") == F.col("a.second")) | (F.col("a.block") != F.col("b.block")),
+        F.least("a.n", "b.n") >= least,
+        # Lines that share several bands are compared in one of them.
+        (F.size(common) > 1) & (F.array_min(common) == F.col("a.band")),
+        F.size(F.array_intersect("a.shingles", "b.shingles")) >= least,
+    ]
+    return materialize(
+        a.join(b.hint("merge"), conditions).select(F.col("a.line_hash"), F.col("b.line_hash").alias("other"))
     )
 
 
@@ -143,9 +184,8 @@ def near_lines(lines: DataFrame, bands: int, rows: int, similarity: float) -> Da
         .distinct()
     )
     near = _near_pairs(first, texts, similarity)
-    rest = _apart(banded.select("line_hash", "band"), components(near, "line_hash", "other"))
-    rest = rest.join(first, ["line_hash", "other"], "left_anti")
-    return components(near.union(_near_pairs(rest, texts, similarity)), "line_hash", "other")
+    rest = _near_apart(banded.select("line_hash", "band"), components(near, "line_hash", "other"), texts, similarity)
+    return components(near.union(rest), "line_hash", "other")
 
 
 def repeated_lines(

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -108,6 +109,25 @@ def test_all_lines_of_a_crowded_band_are_compared(spark):
     assert found == {i: i % 150 for i in range(300)}
 
 
+def _shuffled_bytes(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file: file.stat().st_size for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_unlike_lines_of_a_crowded_band_take_little_disk(spark, monkeypatch):
+    pick = random.Random(8)
+    # 130 of 230 runs are the same in any two lines, so most of them share several bands.
+    phrase, *ends = ("".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(137)) for _ in range(401))
+    lines = [phrase + end[:50] for end in ends] + [phrase + ends[7][:49] + "#"]
+    hashed = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_hash long, line string")
+    monkeypatch.setattr(line_dedup, "BLOCK", 150)
+    before = _shuffled_bytes(spark)
+    found = {r.node: r.component for r in line_dedup.near_lines(hashed, 8, 3, 0.8).collect()}
+    assert found == {7: 7, 400: 7}
+    written = sum(size for file, size in _shuffled_bytes(spark).items() if file not in before)
+    assert written < 20 * sum(map(len, lines))
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(4)
     rows = [(i, " ".join(_words(pick, pick.randint(1, 20))), pick.choice(["a", "a", "a", "b", None])) for i in range(300)]
