@@ -7,7 +7,7 @@ import datetime as dt
 import re
 
 import pytest
-from rows import commits_df, stored_commit
+from rows import commit_entry, commits_df, event, events_df, stored_commit
 
 from pushlake.operators import cleaning, periods
 from pushlake.plans import lake
@@ -88,6 +88,17 @@ def test_new_commits_are_shuffled_once_to_find_those_not_stored(spark, data_dir)
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_commits_of_a_push_stay_together(spark):
+    pushes = [
+        event(str(n), repo=f"org/{n}", commits=[commit_entry(f"{n}-{c}") for c in range(20)]) for n in range(50)
+    ]
+    new = cleaning.silver_commits(events_df(spark, pushes))
+    stored = commits_df(spark, [stored_commit(event_id=7, key="seed")])
+    ids = [r[0] for r in periods.unseen_commits(new, stored).select("event_id").collect()]
+    changes = sum(a != b for a, b in zip(ids, ids[1:]))
+    assert len(ids) == 1000 and changes == 49
+
+
 def test_unseen_commits_compare_null_keys_as_equal(spark):
     keys = "event_id long, commit_sha string"
     new = spark.createDataFrame([(None, "a"), (None, "b"), (1, None), (2, None), (None, None), (3, "c"), (4, "c")], keys)
